@@ -182,3 +182,18 @@ def utc_day_text_sql(c: str) -> str:
 
 def normalize_text_sql(c: str) -> str:
     return f"lower(regexp_replace(trim({c}), '\\s+', ' ', 'g'))"
+
+
+def utc_date_sql(c: str) -> str:
+    return f"CAST({order_instant_sql(c)} AS DATE)"
+
+
+def kept_code_sql(c: str = "status") -> str:
+    """The status code exists and is not the canceled code (2)."""
+    return f"coalesce({status_code_sql(c)} <> 2, false)"
+
+
+def latest_sql(table: str, key: str) -> str:
+    """Each key's row with the greatest updated_at."""
+    return (f"(SELECT * FROM {table} QUALIFY row_number() OVER "
+            f"(PARTITION BY {key} ORDER BY updated_at DESC) = 1)")

@@ -64,3 +64,40 @@ def current_sales(order_item: DataFrame, order_header: DataFrame) -> DataFrame:
         "order_item_id", "order_id", "product_id", "quantity",
         parse_number("quantity").alias("units"), "order_ts", "customer_id",
     )
+
+
+def rank_lowest_ties(df: DataFrame, value: str, out: str, ascending: bool = True,
+                     buckets: int | None = None) -> DataFrame:
+    """Add ``out``: 1 + the number of rows whose ``value`` is strictly smaller
+    (or larger, when descending), so ties share the lowest rank.
+
+    Computed without a global window.  Rows are first counted per distinct
+    value, so a hot value collapses to one row.  The distinct values are cut
+    into value ranges at approximate quantiles (fewer than ``buckets`` numbers
+    reach the driver), ranked inside their range, and shifted by the total
+    count of the ranges below, a table with one row per range.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = F.col(value) if ascending else -F.col(value)
+    counts = df.groupBy(key.alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+    probs = [i / n for i in range(1, n)]
+    bounds = sorted(set(b for b in counts.approxQuantile("_v", probs, 0.001) if b is not None))
+    if bounds:
+        edges = F.array(*[F.lit(float(b)) for b in bounds])
+        bucket = F.size(F.filter(edges, lambda e: e < F.col("_v").cast("double")))
+    else:
+        bucket = F.lit(0)
+    counts = counts.withColumn("_bucket", bucket)
+    local = Window.partitionBy("_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("_before", F.coalesce(F.sum("_cnt").over(local), F.lit(0)))
+    totals = counts.groupBy("_bucket").agg(F.sum("_cnt").alias("_btot"))
+    # One row per value range, so this window's single task is bounded.
+    offsets = totals.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_btot").over(Window.orderBy("_bucket").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select("_bucket", "_offset")
+    ranks = ranked.join(F.broadcast(offsets), "_bucket").select(
+        "_v", (F.lit(1) + F.col("_offset") + F.col("_before")).alias(out))
+    return df.join(ranks, key == F.col("_v"), "left").drop("_v")

@@ -6,7 +6,6 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from collections import Counter
 
 import duckdb
 import pytest
@@ -73,30 +72,54 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+def _norm(v):
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, list):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def rows_of(df, digits=2):
-    return [tuple(_norm(v, digits) for v in r) for r in df.collect()]
+def _split(row):
+    """(the row with floats blanked, the floats), so rows can be grouped exactly
+    on everything but floating-point values."""
+    key = tuple(None if isinstance(v, float) else _norm(v) for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return key, floats
 
 
-def assert_same_rows(spark_df, duck_rows, digits=2, ordered=False):
-    got = rows_of(spark_df, digits)
-    want = [tuple(_norm(v, digits) for v in r) for r in duck_rows]
+def _close(a, b, rel=1e-9, abs_tol=1e-6):
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+
+
+def _float_order(t):
+    return tuple(-1e300 if math.isnan(x) else x for x in t)
+
+
+def rows_of(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def assert_same_rows(spark_df, duck_rows, ordered=False, rel=1e-9):
+    got = rows_of(spark_df)
+    want = [tuple(_norm(v) for v in r) for r in duck_rows]
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} expected"
     if ordered:
-        assert got == want
-    else:
-        diff_a = Counter(got) - Counter(want)
-        diff_b = Counter(want) - Counter(got)
-        assert not diff_a and not diff_b, (
-            f"only in Spark: {list(diff_a.items())[:5]}; only in DuckDB: {list(diff_b.items())[:5]}"
-        )
+        for g, w in zip(got, want):
+            gk, gf = _split(g)
+            wk, wf = _split(w)
+            assert gk == wk and all(_close(a, b, rel) for a, b in zip(gf, wf)), (g, w)
+        return
+    groups: dict = {}
+    for r in got:
+        k, f = _split(r)
+        groups.setdefault(k, [[], []])[0].append(f)
+    for r in want:
+        k, f = _split(r)
+        groups.setdefault(k, [[], []])[1].append(f)
+    for k, (gf, wf) in groups.items():
+        assert len(gf) == len(wf), f"row {k}: {len(gf)} from Spark, {len(wf)} expected"
+        for a, b in zip(sorted(gf, key=_float_order), sorted(wf, key=_float_order)):
+            assert all(_close(x, y, rel) for x, y in zip(a, b)), (k, a, b)
