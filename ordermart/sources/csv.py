@@ -34,7 +34,7 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
     """Write CSV text, failing if the path exists unless another mode is given.
 
     Values holding a comma, quote or line break are quoted, NULL is an empty
-    field, and timestamps carry their UTC offset so that reading them back
+    field, surrounding spaces are kept, and timestamps carry their UTC offset so that reading them back
     gives the same instant.  By default there is no header line, so a reader
     must not use ``header=True`` on the result.
     """
@@ -43,6 +43,8 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
         .option("header", header)
         .option("quoteAll", False)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
