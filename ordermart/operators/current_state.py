@@ -8,11 +8,14 @@ copies, so the choice is unique.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import latest_sql
 from ordermart.operators.common import latest_rows
+from ordermart.sources import files
 from ordermart.sources.tables import overwrite_table, read_table
 
 
@@ -45,17 +48,63 @@ def merge_latest(target: DataFrame, batch: DataFrame, key: str,
     return latest_rows(target.unionByName(batch.select(*target.columns)), key, order_col)
 
 
-def merge_into_stored(batch: DataFrame, path: str, key: str, fmt: str = "parquet") -> int:
+def merge_into_stored(batch: DataFrame, path: str, key: str, fmt: str = "parquet",
+                      buckets: int = 64) -> int:
     """Merge a batch into the stored current-state table at ``path``.
 
-    The new state is written to a staging folder and swapped in whole, so a
-    stop at any point leaves either the old or the new table, and rerunning
-    the merge gives the same result.  Returns the rows stored.
+    The table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)`` and a
+    batch rewrites only the buckets its keys fall in; Parquet partition pruning
+    reads just those.  Each touched bucket is written to a staging folder and
+    swapped in after the write succeeded, so a stop leaves every bucket whole,
+    and replaying the batch gives the same table.  Returns the rows written.
     """
     spark = batch.sparkSession
-    target = read_table(spark, path, fmt)
-    merged = merge_latest(target, batch, key)
-    return overwrite_table(merged, path, fmt)
+    _recover_buckets(spark, path)
+    keyed = batch.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    if not files.exists(spark, path):
+        merged = latest_rows(keyed, key)
+        return overwrite_table(merged, path, fmt, partition_by=["_bucket"])
+    # At most ``buckets`` small integers reach the driver.
+    touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
+    if not touched:
+        return 0
+    target = read_table(spark, path, fmt).where(F.col("_bucket").isin(touched))
+    merged = latest_rows(target.unionByName(keyed.select(*target.columns)), key)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    token = uuid.uuid4().hex[:12]
+    staging = files.join_path(parent, f".{name}.staging-{token}")
+    merged.write.format(fmt).partitionBy("_bucket").mode("errorifexists").save(staging)
+    for b in touched:
+        part = f"_bucket={b}"
+        new = files.join_path(staging, part)
+        if not files.exists(spark, new):
+            continue
+        dest = files.join_path(path, part)
+        old = files.join_path(parent, f".{name}.previous-{token}-{b}")
+        if files.exists(spark, dest):
+            files.rename(spark, dest, old)
+        files.rename(spark, new, dest)
+        files.delete(spark, old)
+    files.delete(spark, staging)
+    return merged.sparkSession.read.format(fmt).load(path).where(
+        F.col("_bucket").isin(touched)).count()
+
+
+def _recover_buckets(spark, path: str) -> None:
+    """Move back any bucket that a stopped merge had moved aside but not replaced."""
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    prefix = f".{name}.previous-"
+    for entry, is_dir in files.list_children(spark, parent):
+        if is_dir and entry.startswith(prefix):
+            bucket = entry.rsplit("-", 1)[-1]
+            dest = files.join_path(path, f"_bucket={bucket}")
+            if not files.exists(spark, dest):
+                files.rename(spark, files.join_path(parent, entry), dest)
+
+
+def read_current_state(spark, path: str, fmt: str = "parquet") -> DataFrame:
+    """A stored current-state table without its bucket column."""
+    return read_table(spark, path, fmt).drop("_bucket")
 
 
 def customer_scd2_history(customer_account: DataFrame) -> DataFrame:
