@@ -11,11 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import (
+    baskets,
     current_state,
     customers,
+    models,
     payments,
     quality,
     sales,
+    sketches,
     timeseries,
 )
 from ordermart.sources.tables import read_source_table
@@ -217,3 +220,60 @@ def currency_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return timeseries.late_arrival_report(_t(spark, source_dir, "order_header"))
+
+
+# Baskets, sketches and models ------------------------------------------------
+
+def product_pair_copurchase(spark: SparkSession, source_dir: str, min_orders: int = 5) -> DataFrame:
+    return baskets.product_pair_copurchase(_t(spark, source_dir, "order_header"),
+                                           _t(spark, source_dir, "order_item"), min_orders)
+
+
+def frequent_product_sets(spark: SparkSession, source_dir: str, min_orders: int = 20) -> DataFrame:
+    return baskets.frequent_product_sets(_t(spark, source_dir, "order_header"),
+                                         _t(spark, source_dir, "order_item"), min_orders)
+
+
+def product_association_rules(spark: SparkSession, source_dir: str, min_orders: int = 5,
+                              min_confidence: float = 0.05) -> DataFrame:
+    return baskets.product_association_rules(_t(spark, source_dir, "order_header"),
+                                             _t(spark, source_dir, "order_item"),
+                                             min_orders, min_confidence)
+
+
+def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.product_copurchase_rank(_t(spark, source_dir, "order_header"),
+                                           _t(spark, source_dir, "order_item"))
+
+
+def approx_distinct_customers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers_by_day(_t(spark, source_dir, "order_header"))
+
+
+def approx_order_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_order_amount_quantiles(_t(spark, source_dir, "order_header"))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_heavy_hitter_products(_t(spark, source_dir, "order_item"))
+
+
+def order_cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.order_cancellation_model(**_tables(spark, source_dir, [
+        "order_header", "order_item", "payment"]))
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str,
+                             as_of: dt.datetime | str | None = None) -> DataFrame:
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    return models.customer_segments_kmeans(_t(spark, source_dir, "order_header"), as_of)
+
+
+def weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.weekly_demand_forecast(_t(spark, source_dir, "order_item"),
+                                         _t(spark, source_dir, "order_header"))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.product_recommendations(_t(spark, source_dir, "order_item"),
+                                          _t(spark, source_dir, "order_header"))
