@@ -48,10 +48,20 @@ def merge_latest(target: DataFrame, batch: DataFrame, key: str,
     return latest_rows(target.unionByName(batch.select(*target.columns)), key, order_col)
 
 
+def replace_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Rows of ``target`` whose key is not in ``batch``, plus all batch rows."""
+    keys = batch.select(key).distinct()
+    return target.join(keys, key, "left_anti").unionByName(batch.select(*target.columns))
+
+
 def merge_into_stored(batch: DataFrame, path: str, key: str, fmt: str = "parquet",
-                      buckets: int = 64) -> int:
+                      buckets: int = 64, mode: str = "latest") -> int:
     """Merge a batch into the stored current-state table at ``path``.
 
+    ``mode='latest'`` keeps, per key, the row with the greatest updated_at of
+    the stored row and the batch rows; ``mode='replace'`` replaces the stored
+    rows of every key in the batch by the batch's rows.
+
     The table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)`` and a
     batch rewrites only the buckets its keys fall in; Parquet partition pruning
     reads just those.  Each touched bucket is written to a staging folder and
@@ -62,14 +72,17 @@ def merge_into_stored(batch: DataFrame, path: str, key: str, fmt: str = "parquet
     _recover_buckets(spark, path)
     keyed = batch.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
     if not files.exists(spark, path):
-        merged = latest_rows(keyed, key)
-        return overwrite_table(merged, path, fmt, partition_by=["_bucket"])
+        first = latest_rows(keyed, key) if mode == "latest" else keyed
+        return overwrite_table(first, path, fmt, partition_by=["_bucket"])
     # At most ``buckets`` small integers reach the driver.
     touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
     if not touched:
         return 0
     target = read_table(spark, path, fmt).where(F.col("_bucket").isin(touched))
-    merged = latest_rows(target.unionByName(keyed.select(*target.columns)), key)
+    if mode == "latest":
+        merged = latest_rows(target.unionByName(keyed.select(*target.columns)), key)
+    else:
+        merged = replace_keys(target, keyed, key)
     parent, name = path.rstrip("/").rsplit("/", 1)
     token = uuid.uuid4().hex[:12]
     staging = files.join_path(parent, f".{name}.staging-{token}")
