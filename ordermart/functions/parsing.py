@@ -197,3 +197,30 @@ def latest_sql(table: str, key: str) -> str:
     """Each key's row with the greatest updated_at."""
     return (f"(SELECT * FROM {table} QUALIFY row_number() OVER "
             f"(PARTITION BY {key} ORDER BY updated_at DESC) = 1)")
+
+
+# Calendar functions over text dates, as the marts use them -------------------
+
+def format_day(c: Column | str) -> Column:
+    """UTC day of the order instant as yyyy-MM-dd text."""
+    return utc_day_text(order_instant(c))
+
+
+def extract_year(c: Column | str) -> Column:
+    """Calendar year of the written date (not the ISO week-year)."""
+    return F.year(written_date(c))
+
+
+def extract_month(c: Column | str) -> Column:
+    """Month 1-12 of the written date."""
+    return F.month(written_date(c))
+
+
+def extract_iso_week(c: Column | str) -> Column:
+    """ISO week 1-53 of the written date."""
+    return iso_week(written_date(c))
+
+
+def shift_months(d: Column | str, months: int) -> Column:
+    """A date moved by whole calendar months, clamped to the month's end."""
+    return F.add_months(_col(d), months)

@@ -101,3 +101,45 @@ def rank_lowest_ties(df: DataFrame, value: str, out: str, ascending: bool = True
     ranks = ranked.join(F.broadcast(offsets), "_bucket").select(
         "_v", (F.lit(1) + F.col("_offset") + F.col("_before")).alias(out))
     return df.join(ranks, key == F.col("_v"), "left").drop("_v")
+
+
+# Generic steps of the marts, usable on any DataFrame ---------------------------
+
+def project_columns(df: DataFrame, columns: dict[str, Column | str] | list[str]) -> DataFrame:
+    """Select columns, renaming with a mapping of output name to column."""
+    if isinstance(columns, dict):
+        return df.select(*[(F.col(c) if isinstance(c, str) else c).alias(name)
+                           for name, c in columns.items()])
+    return df.select(*columns)
+
+
+def count_by_key(df: DataFrame, key: Column, name: str = "key",
+                 out: str = "count") -> DataFrame:
+    """Rows per computed key (not distinct ids); NULL is a group."""
+    return df.groupBy(key.alias(name)).agg(F.count(F.lit(1)).alias(out))
+
+
+def sum_by_key(df: DataFrame, key: Column, measure: str, name: str = "key",
+               out: str = "total") -> DataFrame:
+    """Sum of a text measure read as a number, per computed key."""
+    return df.groupBy(key.alias(name)).agg(F.sum(parse_number(measure)).alias(out))
+
+
+def sum_by_keys(df: DataFrame, keys: list[str], measure: str, out: str = "total") -> DataFrame:
+    """Sum of a text measure read as a number, per composite key."""
+    return df.groupBy(*keys).agg(F.sum(parse_number(measure)).alias(out))
+
+
+def sort_global(df: DataFrame, keys: list[Column | str]) -> DataFrame:
+    """Total order over all partitions (a range-partitioned sort)."""
+    return df.orderBy(*keys)
+
+
+def top_k(df: DataFrame, measure: str, k: int, tiebreak: list[str]) -> DataFrame:
+    """The k rows with the largest ``measure`` (NULL last), ties by ``tiebreak``.
+
+    ``orderBy`` directly followed by ``limit`` is planned as a single
+    TakeOrderedAndProject: each task keeps its k best rows, no full sort.
+    """
+    return df.orderBy(F.col(measure).desc_nulls_last(),
+                      *[F.col(c).asc_nulls_first() for c in tiebreak]).limit(k)
