@@ -22,6 +22,62 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on: Column, how: str = "left")
     return df.join(lookup, on, how)
 
 
+def frequent_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
+    """Non-NULL keys holding at least ``share`` of the rows.
+
+    One grouped count with map-side combine; at most 1 / share keys can pass
+    the threshold, so the list that reaches the driver is bounded whatever the
+    data size.
+    """
+    n = df.count()
+    if n == 0:
+        return []
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.where(F.col("_n") >= F.lit(share * n)).select(key).collect()]
+
+
+def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                        salt_from: str, max_broadcast_rows: int = 1_000_000,
+                        hot_share: float = 0.01, hot: list | None = None) -> DataFrame:
+    """Left-join a dimension that may be small or large, with skew handled.
+
+    A dimension of at most ``max_broadcast_rows`` rows is broadcast, so no key
+    can be skewed.  A larger one is joined by shuffle, with the keys holding at
+    least ``hot_share`` of the fact rows (or the given ``hot`` keys) salted by
+    :func:`left_join_salted`.
+    """
+    if hot is None and dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], "left")
+    if hot is None:
+        hot = frequent_keys(fact.select(fact_key), fact_key, hot_share)
+    return left_join_salted(fact, dim, fact_key, dim_key, hot, salt_from)
+
+
+def left_join_salted(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
+                     hot: list, salt_from: str, salts: int = 32) -> DataFrame:
+    """Left equi-join ``fact`` to ``dim`` with hot and NULL keys spread out.
+
+    Rows whose key is hot (see :func:`frequent_keys`) or NULL get a salt from
+    a hash of ``salt_from`` (a per-row id, so a retried task salts the same
+    way), and the dimension rows of hot keys are repeated once per salt.  The
+    join on (key, salt) then spreads a key holding a third of the rows over
+    ``salts`` tasks instead of one; the result is exactly the plain left join.
+    Catalyst still picks the strategy, so a small dimension is broadcast.
+    """
+    if not hot:
+        return fact.join(dim, fact[fact_key] == dim[dim_key], "left")
+    spread = F.col(fact_key).isNull() | F.col(fact_key).isin(hot)
+    salted_fact = fact.withColumn(
+        "_salt", F.when(spread, F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts)))
+        .otherwise(F.lit(0)).cast("int"))
+    copies = F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))) \
+        .otherwise(F.array(F.lit(0)))
+    salted_dim = dim.select("*", F.explode(copies).alias("_dim_salt"))
+    cond = (salted_fact[fact_key] == salted_dim[dim_key]) & \
+        (salted_fact["_salt"] == salted_dim["_dim_salt"])
+    return salted_fact.join(salted_dim, cond, "left").drop("_salt", "_dim_salt")
+
+
 def latest_rows(df: DataFrame, key: str | list[str], order_col: str = "updated_at") -> DataFrame:
     """Each key's row with the greatest ``order_col``.
 

@@ -4,10 +4,10 @@ labels and calendar fields.
 The joins are left outer equi-joins on the stored text or id, exactly as the
 source data writes them: a missing match gives NULLs, a NULL key never matches
 and repeated or versioned rows on the right multiply rows.  The two status
-lookups are broadcast after a size check; the order and product joins are left
-to Catalyst, which shuffles both sides on the key (or broadcasts a product
-table under the session's size threshold) and lets adaptive execution split a
-hot product's partition.
+lookups are broadcast after a size check.  The product table is broadcast when
+its size is bounded; otherwise best-selling products, and items without a
+product, are salted in a shuffled join so one product's items never land in a
+single task.  The order join is left to Catalyst and adaptive execution.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from ordermart.functions.parsing import (
     utc_day_text,
     written_date,
 )
-from ordermart.operators.common import join_lookup
+from ordermart.operators.common import join_lookup, left_join_dimension
 
 SILVER_COLUMNS = [
     "order_id", "order_status", "order_amount", "currency", "order_item_id",
@@ -56,10 +56,17 @@ def attach_orders(items: DataFrame, decoded_orders: DataFrame) -> DataFrame:
     return items.join(o, items["order_id"] == o["_order_key"], "left")
 
 
-def attach_products(items: DataFrame, product: DataFrame) -> DataFrame:
-    """Left-join each item to every row of its product."""
+def attach_products(items: DataFrame, product: DataFrame, hot_products: list | None = None
+                    ) -> DataFrame:
+    """Left-join each item to every row of its product.
+
+    A product table of bounded size is broadcast; a larger one is shuffled
+    with best sellers (``hot_products``, or those found in the items) salted,
+    so one product's items are spread over many tasks.
+    """
     p = product.select(F.col("product_id").alias("_product_key"), "product_name")
-    return items.join(p, items["product_id"] == p["_product_key"], "left").drop("_product_key")
+    return left_join_dimension(items, p, "product_id", "_product_key", salt_from="order_item_id",
+                               hot=hot_products).drop("_product_key")
 
 
 def with_calendar_fields(df: DataFrame, raw_date: str = "_raw_order_date") -> DataFrame:
@@ -82,13 +89,15 @@ def order_item_silver(
     order_status_lookup: DataFrame,
     order_item_status_lookup: DataFrame,
     sort: bool = True,
+    hot_products: list | None = None,
 ) -> DataFrame:
     """Build the silver table.  Drops no item.
 
     With ``sort`` the rows are ordered by the matched order's order_id (items
     without an order first), then order_item_id, as the stored table is.  Marts
     built on silver should pass ``sort=False``: a sort below an aggregate is
-    wasted work.
+    wasted work.  ``hot_products`` forces a salted product join for those
+    best sellers (see :func:`ordermart.operators.common.left_join_dimension`).
     """
     items = order_item.select("order_item_id", "order_id", "product_id", "quantity", "status")
     orders = decode_order_status(
@@ -96,7 +105,7 @@ def order_item_silver(
         order_status_lookup,
     )
     joined = attach_orders(items, orders)
-    joined = attach_products(joined, product.select("product_id", "product_name"))
+    joined = attach_products(joined, product.select("product_id", "product_name"), hot_products)
     joined = decode_item_status(joined, order_item_status_lookup)
     out = with_calendar_fields(joined)
     if sort:

@@ -54,8 +54,8 @@ def approx_order_amount_quantiles(order_header: DataFrame) -> DataFrame:
         F.col("_q")[2].alias("p99"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with ``counters`` counters.
+def _misra_gries(counters: int, key: str = "product_id"):
+    """Per-partition Misra-Gries summary of column ``key`` with ``counters`` counters.
 
     Each batch is counted with pandas and folded into the summary; when more
     than ``counters`` keys are held, the (counters+1)-th largest count is
@@ -66,13 +66,13 @@ def _misra_gries(counters: int):
         summary = pd.Series(dtype="int64")
         rows = 0
         for pdf in batches:
-            ids = pdf["product_id"].dropna().astype("int64")
+            ids = pdf[key].dropna()
             rows += len(ids)
             summary = summary.add(ids.value_counts(), fill_value=0)
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"product_id": summary.index.astype("int64"),
+        yield pd.DataFrame({key: summary.index,
                             "est_rows": summary.values.astype("float64"),
                             "partition_rows": rows})
     return summarize
@@ -96,3 +96,4 @@ def approx_heavy_hitter_products(order_item: DataFrame, support: float = 0.01,
         F.sum("est_rows").alias("est_rows"))
     threshold = (support - error) * n
     return merged.where(F.col("est_rows") >= threshold).select("product_id", "est_rows")
+
