@@ -55,26 +55,33 @@ def replace_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def merge_into_stored(batch: DataFrame, path: str, key: str, fmt: str = "parquet",
-                      buckets: int = 64, mode: str = "latest") -> int:
+                      buckets: int = 64, mode: str = "latest",
+                      bucket_width: int | None = None) -> int:
     """Merge a batch into the stored current-state table at ``path``.
 
     ``mode='latest'`` keeps, per key, the row with the greatest updated_at of
     the stored row and the batch rows; ``mode='replace'`` replaces the stored
     rows of every key in the batch by the batch's rows.
 
-    The table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)`` and a
-    batch rewrites only the buckets its keys fall in; Parquet partition pruning
-    reads just those.  Each touched bucket is written to a staging folder and
+    The table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)``, or,
+    with ``bucket_width``, by ranges of the key (``key div bucket_width``),
+    which suits ids that grow over time: most changes then touch only the
+    newest buckets.  A batch rewrites only the buckets its keys fall in;
+    Parquet partition pruning reads just those.  Each touched bucket is written to a staging folder and
     swapped in after the write succeeded, so a stop leaves every bucket whole,
     and replaying the batch gives the same table.  Returns the rows written.
     """
     spark = batch.sparkSession
     _recover_buckets(spark, path)
-    keyed = batch.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    if bucket_width:
+        bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("long")
+    else:
+        bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("long")
+    keyed = batch.withColumn("_bucket", bucket)
     if not files.exists(spark, path):
         first = latest_rows(keyed, key) if mode == "latest" else keyed
         return overwrite_table(first, path, fmt, partition_by=["_bucket"])
-    # At most ``buckets`` small integers reach the driver.
+    # One number per touched bucket reaches the driver.
     touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
     if not touched:
         return 0

@@ -31,14 +31,20 @@ from ordermart.sources import files
 PROGRESS = "_progress"
 
 
-def merge_order_updates(batch: DataFrame, state_path: str, buckets: int = 64) -> DataFrame:
+ORDER_ID_BUCKET_WIDTH = 1_000_000
+ITEM_ID_BUCKET_WIDTH = 4_000_000
+
+
+def merge_order_updates(batch: DataFrame, state_path: str,
+                        bucket_width: int = ORDER_ID_BUCKET_WIDTH) -> DataFrame:
     """Upsert order rows into the current-state order table and return it.
 
     Per order_id, the batch's newest row replaces the stored row if it is newer
     and is inserted if the order is new; other rows are unchanged.  Merging the
-    same batch again changes nothing.
+    same batch again changes nothing.  The table is bucketed by ranges of
+    order_id, so changes to recent orders rewrite only recent buckets.
     """
-    merge_into_stored(batch, state_path, "order_id", buckets=buckets)
+    merge_into_stored(batch, state_path, "order_id", bucket_width=bucket_width)
     return read_current_state(batch.sparkSession, state_path)
 
 
@@ -87,8 +93,9 @@ def refresh_current_silver(
     orders_new = _changed(order_header, after, upto)
     products_new = _changed(product, after, upto)
 
-    merge_into_stored(items_new, path["items"], "order_item_id", buckets=buckets)
-    merge_into_stored(orders_new, path["orders"], "order_id", buckets=buckets)
+    merge_into_stored(items_new, path["items"], "order_item_id",
+                      bucket_width=ITEM_ID_BUCKET_WIDTH)
+    merge_into_stored(orders_new, path["orders"], "order_id", bucket_width=ORDER_ID_BUCKET_WIDTH)
     merge_into_stored(products_new, path["products"], "product_id", buckets=buckets)
 
     items = read_current_state(spark, path["items"])
@@ -103,7 +110,8 @@ def refresh_current_silver(
     rows = silver.order_item_silver(
         items.join(affected, "order_item_id", "left_semi"), orders, products,
         order_status_lookup, order_item_status_lookup, sort=False)
-    merge_into_stored(rows, path["silver"], "order_item_id", buckets=buckets, mode="replace")
+    merge_into_stored(rows, path["silver"], "order_item_id", mode="replace",
+                      bucket_width=ITEM_ID_BUCKET_WIDTH)
     if upto is not None:
         files.write_text(spark, _progress_path(state_root), upto.isoformat())
     return read_current_state(spark, path["silver"]).select(*silver.SILVER_COLUMNS)

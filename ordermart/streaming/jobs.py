@@ -198,13 +198,15 @@ def start_hourly_revenue(spark: SparkSession, incoming: str, out_path: str, chec
 # Current state --------------------------------------------------------------
 
 def start_latest_order_state(spark: SparkSession, incoming: str, state_path: str,
-                             checkpoint: str, buckets: int = 64, trigger: dict | None = None,
+                             checkpoint: str, bucket_width: int = 1_000_000,
+                             trigger: dict | None = None,
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Upsert each batch into the bucketed current-state order table."""
+    """Upsert each batch into the current-state order table, bucketed by
+    order_id ranges so changes to recent orders rewrite only recent buckets."""
     stream = read_stream(spark, incoming, ORDER_HEADER_SCHEMA, max_files_per_trigger)
     return _start(stream.writeStream.option("checkpointLocation", checkpoint)
                   .foreachBatch(lambda b, _id: merge_into_stored(b, state_path, "order_id",
-                                                                 buckets=buckets)),
+                                                                 bucket_width=bucket_width)),
                   trigger)
 
 
@@ -218,7 +220,7 @@ def product_units_by_day(items: DataFrame, order_header: DataFrame) -> DataFrame
 
 def start_product_units_by_day(spark: SparkSession, incoming_items: str, order_header: DataFrame,
                                item_state_path: str, out_path: str, checkpoint: str,
-                               buckets: int = 64, trigger: dict | None = None,
+                               bucket_width: int = 4_000_000, trigger: dict | None = None,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Units per product and order day from the item stream.
 
@@ -227,7 +229,7 @@ def start_product_units_by_day(spark: SparkSession, incoming_items: str, order_h
     changes correct the days they moved from and to.
     """
     def on_batch(batch: DataFrame, _id: int) -> None:
-        merge_into_stored(batch, item_state_path, "order_item_id", buckets=buckets)
+        merge_into_stored(batch, item_state_path, "order_item_id", bucket_width=bucket_width)
         state = read_current_state(spark, item_state_path)
         overwrite_table(product_units_by_day(state, order_header), out_path)
 
