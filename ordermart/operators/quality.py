@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import (
-    is_true,
     latest_sql,
     order_instant,
     order_instant_sql,
