@@ -14,6 +14,7 @@ from ordermart.operators import (
     baskets,
     current_state,
     customers,
+    lifecycle,
     models,
     payments,
     quality,
@@ -277,3 +278,15 @@ def weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.product_recommendations(_t(spark, source_dir, "order_item"),
                                           _t(spark, source_dir, "order_header"))
+
+
+# Order lifecycle ---------------------------------------------------------------
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.order_status_transitions(_t(spark, source_dir, "order_header"),
+                                              _t(spark, source_dir, "order_status_lookup"))
+
+
+def order_fulfillment_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.order_fulfillment_hours(_t(spark, source_dir, "order_header"),
+                                             _t(spark, source_dir, "order_status_lookup"))
