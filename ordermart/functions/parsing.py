@@ -63,6 +63,8 @@ def _instant_parts(c: Column | str):
     s = F.when(has_time, F.substring(t, 18, 2).try_cast("int")).otherwise(F.lit(0))
     offset = F.substring(t, 20, 6)
     zone = F.when((offset == F.lit("")) | (offset == F.lit("Z")), F.lit("UTC")).otherwise(offset)
+    # make_timestamp reads second 60 as the next minute; a written :60 is no time.
+    ok = ok & (s < F.lit(60))
     return ok, y, mo, d, h, mi, s, zone
 
 
