@@ -82,3 +82,20 @@ def test_parsers_match_python_rules(spark):
         assert r.code == _py_status(s), s
         assert r.num == _py_number(s), s
         assert r.secs == _py_instant(s), s
+
+
+def test_duckdb_twins_match_spark(spark):
+    import duckdb
+
+    values = _strings(800, 11)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute("CREATE TABLE t (i INTEGER, s VARCHAR)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", list(enumerate(values)))
+    want = {r[0]: r[1:] for r in con.execute(
+        f"SELECT i, {parsing.status_code_sql('s')}, {parsing.parse_number_sql('s')}, "
+        f"CAST(epoch({parsing.order_instant_sql('s')}) AS BIGINT) FROM t").fetchall()}
+    df = spark.createDataFrame(list(enumerate(values)), "i int, s string")
+    for r in df.select("i", parsing.status_code("s"), parsing.parse_number("s"),
+                       F.unix_seconds(parsing.order_instant("s"))).collect():
+        assert tuple(r)[1:] == want[r[0]], values[r[0]]
