@@ -125,8 +125,8 @@ def week_start(d: Column | str) -> Column:
 
 
 def normalize_text(c: Column | str) -> Column:
-    """Trim, collapse inner white space to one space and lower-case."""
-    return F.lower(F.regexp_replace(F.trim(_col(c)), r"\s+", " "))
+    """Collapse every run of white space to one space, trim and lower-case."""
+    return F.lower(F.trim(F.regexp_replace(_col(c), r"\s+", " ")))
 
 
 # ---------------------------------------------------------------------------
@@ -183,7 +183,7 @@ def utc_day_text_sql(c: str) -> str:
 
 
 def normalize_text_sql(c: str) -> str:
-    return f"lower(regexp_replace(trim({c}), '\\s+', ' ', 'g'))"
+    return f"lower(trim(regexp_replace({c}, '\\s+', ' ', 'g')))"
 
 
 def utc_date_sql(c: str) -> str:
