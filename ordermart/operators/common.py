@@ -37,7 +37,7 @@ def frequent_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
 
 
 def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                        salt_from: str, max_broadcast_rows: int = 1_000_000,
+                        salt_from: str | None, max_broadcast_rows: int = 1_000_000,
                         hot_share: float = 0.01, hot: list | None = None) -> DataFrame:
     """Left-join a dimension that may be small or large, with skew handled.
 
@@ -54,12 +54,13 @@ def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key:
 
 
 def left_join_salted(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                     hot: list, salt_from: str, salts: int = 32) -> DataFrame:
+                     hot: list, salt_from: str | None, salts: int = 32) -> DataFrame:
     """Left equi-join ``fact`` to ``dim`` with hot and NULL keys spread out.
 
     Rows whose key is hot (see :func:`frequent_keys`) or NULL get a salt from
     a hash of ``salt_from`` (a per-row id, so a retried task salts the same
-    way), and the dimension rows of hot keys are repeated once per salt.  The
+    way; by default a hash of the whole row), and the dimension rows of hot keys
+    are repeated once per salt.  The
     join on (key, salt) then spreads a key holding a third of the rows over
     ``salts`` tasks instead of one; the result is exactly the plain left join.
     Catalyst still picks the strategy, so a small dimension is broadcast.
@@ -67,8 +68,9 @@ def left_join_salted(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: st
     if not hot:
         return fact.join(dim, fact[fact_key] == dim[dim_key], "left")
     spread = F.col(fact_key).isNull() | F.col(fact_key).isin(hot)
+    source = [F.col(salt_from)] if salt_from else [F.col(c) for c in fact.columns]
     salted_fact = fact.withColumn(
-        "_salt", F.when(spread, F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts)))
+        "_salt", F.when(spread, F.pmod(F.xxhash64(*source), F.lit(salts)))
         .otherwise(F.lit(0)).cast("int"))
     copies = F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))) \
         .otherwise(F.array(F.lit(0)))
@@ -123,7 +125,8 @@ def current_sales(order_item: DataFrame, order_header: DataFrame) -> DataFrame:
 
 
 def rank_lowest_ties(df: DataFrame, value: str, out: str, ascending: bool = True,
-                     buckets: int | None = None) -> DataFrame:
+                     buckets: int | None = None,
+                     max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Add ``out``: 1 + the number of rows whose ``value`` is strictly smaller
     (or larger, when descending), so ties share the lowest rank.
 
@@ -156,7 +159,11 @@ def rank_lowest_ties(df: DataFrame, value: str, out: str, ascending: bool = True
     ).select("_bucket", "_offset")
     ranks = ranked.join(F.broadcast(offsets), "_bucket").select(
         "_v", (F.lit(1) + F.col("_offset") + F.col("_before")).alias(out))
-    return df.join(ranks, key == F.col("_v"), "left").drop("_v")
+    # Many rows may share one value (a third of customers with one order), so
+    # the join back broadcasts the ranks when few, else salts the hot values.
+    keyed = df.withColumn("_k", key)
+    return left_join_dimension(keyed, ranks, "_k", "_v", salt_from=None,
+                               max_broadcast_rows=max_broadcast_rows).drop("_k", "_v")
 
 
 # Generic steps of the marts, usable on any DataFrame ---------------------------

@@ -47,3 +47,18 @@ def test_silver_with_salted_products_equals_silver(spark, sf001):
     salted = silver.order_item_silver(**t, sort=False, hot_products=hot)
     assert_same_rows(salted, marts.order_item_silver(spark, sf001, sort=False).collect())
     assert salted.where(F.col("product_id").isin(hot)).count() > 0
+
+
+def test_rank_lowest_ties_matches_brute_force(spark):
+    from ordermart.operators.common import rank_lowest_ties
+
+    # Made-up values: one value shared by half the rows, many small ties.
+    vals = [(i, 1 if i % 2 else (i % 37) * 1.5) for i in range(1000)]
+    df = spark.createDataFrame(vals, "id long, v double")
+    for ascending in (True, False):
+        for bound in (1_000_000, 3):
+            got = {r.id: r.r for r in rank_lowest_ties(df, "v", "r", ascending=ascending, buckets=7,
+                                                       max_broadcast_rows=bound).collect()}
+            for i, v in vals:
+                smaller = sum(1 for _, w in vals if (w < v if ascending else w > v))
+                assert got[i] == 1 + smaller
