@@ -53,7 +53,7 @@ def test_rank_lowest_ties_matches_brute_force(spark):
     from ordermart.operators.common import rank_lowest_ties
 
     # Made-up values: one value shared by half the rows, many small ties.
-    vals = [(i, 1 if i % 2 else (i % 37) * 1.5) for i in range(1000)]
+    vals = [(i, 1.0 if i % 2 else (i % 37) * 1.5) for i in range(1000)]
     df = spark.createDataFrame(vals, "id long, v double")
     for ascending in (True, False):
         for bound in (1_000_000, 3):
