@@ -38,18 +38,20 @@ def frequent_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
 
 def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                         salt_from: str | None, max_broadcast_rows: int = 1_000_000,
-                        hot_share: float = 0.01, hot: list | None = None) -> DataFrame:
+                        hot_share: float | None = 0.01, hot: list | None = None) -> DataFrame:
     """Left-join a dimension that may be small or large, with skew handled.
 
     A dimension of at most ``max_broadcast_rows`` rows is broadcast, so no key
     can be skewed.  A larger one is joined by shuffle, with the keys holding at
     least ``hot_share`` of the fact rows (or the given ``hot`` keys) salted by
-    :func:`left_join_salted`.
+    :func:`left_join_salted`.  With ``hot_share=None`` and no ``hot`` keys the
+    shuffled join is left to adaptive execution's skew splitting; that suits
+    keys that are nearly unique, where counting them would cost a shuffle.
     """
     if hot is None and dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], "left")
     if hot is None:
-        hot = frequent_keys(fact.select(fact_key), fact_key, hot_share)
+        hot = frequent_keys(fact.select(fact_key), fact_key, hot_share) if hot_share else []
     return left_join_salted(fact, dim, fact_key, dim_key, hot, salt_from)
 
 

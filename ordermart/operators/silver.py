@@ -4,10 +4,11 @@ labels and calendar fields.
 The joins are left outer equi-joins on the stored text or id, exactly as the
 source data writes them: a missing match gives NULLs, a NULL key never matches
 and repeated or versioned rows on the right multiply rows.  The two status
-lookups are broadcast after a size check.  The product table is broadcast when
-its size is bounded; otherwise best-selling products, and items without a
-product, are salted in a shuffled join so one product's items never land in a
-single task.  The order join is left to Catalyst and adaptive execution.
+lookups are broadcast after a size check, and so is the product table while its
+row count stays under a bound.  Beyond it, best-selling products, and items
+without a product, are salted in a shuffled join so one product's items never
+land in a single task.  The order join is a shuffled join whose hot orders
+adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -48,7 +49,12 @@ def decode_item_status(order_item: DataFrame, order_item_status_lookup: DataFram
 
 def attach_orders(items: DataFrame, decoded_orders: DataFrame) -> DataFrame:
     """Left-join each item to every row of its order; keeps the order side's id
-    as ``_order_key`` for the silver sort."""
+    as ``_order_key`` for the silver sort.
+
+    Both sides are shuffled on order_id, which also spreads the per-row date
+    parsing that follows over all shuffle partitions; adaptive execution splits
+    a hot order's partition.
+    """
     o = decoded_orders.select(
         F.col("order_id").alias("_order_key"), "order_status", "order_amount", "currency",
         F.col("order_date").alias("_raw_order_date"),
