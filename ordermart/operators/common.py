@@ -15,6 +15,18 @@ CANCELED_CODE = 2
 CANCELED_LABEL = "Canceled"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store an intermediate result that is read several times.
+
+    With a checkpoint folder on the session (shared storage on a cluster) the
+    result is written there and its lineage cut, so it survives lost executors
+    and holds no executor memory; otherwise it is cached.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint()
+    return df.cache()
+
+
 def join_lookup(df: DataFrame, lookup: DataFrame, on: Column, how: str = "left") -> DataFrame:
     """Join a small code table, broadcasting it only after checking its size."""
     if lookup.limit(MAX_BROADCAST_LOOKUP_ROWS + 1).count() <= MAX_BROADCAST_LOOKUP_ROWS:
