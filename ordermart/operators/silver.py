@@ -22,7 +22,7 @@ from ordermart.functions.parsing import (
     utc_day_text,
     written_date,
 )
-from ordermart.operators.common import join_lookup, left_join_dimension
+from ordermart.operators.common import join_lookup, left_join_dimension, left_join_salted
 
 SILVER_COLUMNS = [
     "order_id", "order_status", "order_amount", "currency", "order_item_id",
@@ -47,18 +47,23 @@ def decode_item_status(order_item: DataFrame, order_item_status_lookup: DataFram
     return join_lookup(order_item, lk, F.col("status") == F.col("_oisl_id")).drop("_oisl_id")
 
 
-def attach_orders(items: DataFrame, decoded_orders: DataFrame) -> DataFrame:
+def attach_orders(items: DataFrame, decoded_orders: DataFrame,
+                  hot_orders: list | None = None) -> DataFrame:
     """Left-join each item to every row of its order; keeps the order side's id
     as ``_order_key`` for the silver sort.
 
     Both sides are shuffled on order_id, which also spreads the per-row date
     parsing that follows over all shuffle partitions; adaptive execution splits
-    a hot order's partition.
+    a hot order's partition.  Known ``hot_orders`` (such as a bulk order
+    holding a large share of the items) can be salted instead.
     """
     o = decoded_orders.select(
         F.col("order_id").alias("_order_key"), "order_status", "order_amount", "currency",
         F.col("order_date").alias("_raw_order_date"),
     )
+    if hot_orders:
+        return left_join_salted(items, o, "order_id", "_order_key", hot_orders,
+                                salt_from="order_item_id")
     return items.join(o, items["order_id"] == o["_order_key"], "left")
 
 
@@ -96,6 +101,7 @@ def order_item_silver(
     order_item_status_lookup: DataFrame,
     sort: bool = True,
     hot_products: list | None = None,
+    hot_orders: list | None = None,
 ) -> DataFrame:
     """Build the silver table.  Drops no item.
 
@@ -103,14 +109,15 @@ def order_item_silver(
     without an order first), then order_item_id, as the stored table is.  Marts
     built on silver should pass ``sort=False``: a sort below an aggregate is
     wasted work.  ``hot_products`` forces a salted product join for those
-    best sellers (see :func:`ordermart.operators.common.left_join_dimension`).
+    best sellers (see :func:`ordermart.operators.common.left_join_dimension`),
+    and ``hot_orders`` salts those orders in the order join.
     """
     items = order_item.select("order_item_id", "order_id", "product_id", "quantity", "status")
     orders = decode_order_status(
         order_header.select("order_id", "status", "order_date", "order_amount", "currency"),
         order_status_lookup,
     )
-    joined = attach_orders(items, orders)
+    joined = attach_orders(items, orders, hot_orders)
     joined = attach_products(joined, product.select("product_id", "product_name"), hot_products)
     joined = decode_item_status(joined, order_item_status_lookup)
     out = with_calendar_fields(joined)

@@ -62,3 +62,14 @@ def test_rank_lowest_ties_matches_brute_force(spark):
             for i, v in vals:
                 smaller = sum(1 for _, w in vals if (w < v if ascending else w > v))
                 assert got[i] == 1 + smaller
+
+
+def test_silver_with_salted_orders_equals_silver(spark, sf001):
+    t = marts.silver_inputs(spark, sf001)
+    hot = frequent_keys(t["order_item"], "order_id", 0.001)
+    assert hot
+    salted = silver.order_item_silver(**t, sort=True, hot_orders=hot)
+    plain = marts.order_item_silver(spark, sf001, sort=True)
+    assert_same_rows(salted, plain.collect())
+    first = [r.order_item_id for r in salted.limit(20).collect()]
+    assert first == [r.order_item_id for r in plain.limit(20).collect()]
