@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from ordermart.llm import text_arrays as ta
 
@@ -191,5 +192,6 @@ def grade_documents(docs: DataFrame, model: Model, reach: int = 1, cutoff: float
                     [*part.columns, pa.array(tails.sum(1)), pa.array(tail), pa.array(tail >= cutoff)],
                     [*part.schema.names, *names])
 
-    schema = docs.schema.add(names[0], "double").add(names[1], "double").add(names[2], "boolean")
+    schema = StructType([*docs.schema, StructField(names[0], DoubleType()), StructField(names[1], DoubleType()),
+                         StructField(names[2], BooleanType())])
     return docs.mapInArrow(score, schema)
