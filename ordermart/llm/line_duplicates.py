@@ -21,6 +21,7 @@ from ordermart.llm.near_duplicates import digest
 from ordermart.operators.graph import stored
 
 COUNTERS = 1 << 16
+NEAR_BOUND = 6
 
 
 def _line_words(block: ta.Block, least_words: int) -> tuple[np.ndarray, ...]:
@@ -99,7 +100,10 @@ def _postings(docs: DataFrame, counts: np.ndarray, percent: int, least_words: in
 def _closest(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``most`` pairs for each later line, closest first, and which lines have more.
 
-    Rows hold later doc and line, earlier doc and line, distance, and a mark.
+    Rows hold later doc and line, earlier doc and line, by how many words they
+    seem to fall short of the bound on differing words (negated), and a mark.  A
+    line whose closest pair is near the bound keeps all its pairs: any of
+    them may be the one that matches.
     """
     order = np.lexsort((pairs[:, 3], pairs[:, 2], pairs[:, 4], pairs[:, 1], pairs[:, 0]))
     pairs = pairs[order]
@@ -110,7 +114,7 @@ def _closest(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     head[1:] = (pairs[1:, :2] != pairs[:-1, :2]).any(1)
     start = np.flatnonzero(head)
     group = np.cumsum(head) - 1
-    keep = np.arange(len(pairs)) - start[group] < most
+    keep = (np.arange(len(pairs)) - start[group] < most) | (pairs[start, 4] > -NEAR_BOUND)[group]
     more = np.bincount(group, weights=~keep, minlength=len(start)) + np.bincount(group, weights=pairs[:, 5]) > 0
     pairs[:, 5] = more[group]
     return pairs[keep]
@@ -118,7 +122,7 @@ def _closest(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _candidates(postings: DataFrame, percent: int, most: int) -> DataFrame:
     """Pairs of lines that may match: the closest earlier lines of each later line."""
-    names = ["doc_id", "line", "earlier_id", "earlier_line", "distance", "more"]
+    names = ["doc_id", "line", "earlier_id", "earlier_line", "excess", "more"]
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
@@ -151,7 +155,7 @@ def _candidates(postings: DataFrame, percent: int, most: int) -> DataFrame:
             fits &= (doc[i] != doc[j]) | (line[i] != line[j])
             i, j = i[fits], j[fits]
             if len(i):
-                found.append(np.stack([doc[j], line[j], doc[i], line[i], apart[fits], np.zeros(len(i), np.int64)], 1))
+                found.append(np.stack([doc[j], line[j], doc[i], line[i], (apart - room)[fits], np.zeros(len(i), np.int64)], 1))
                 waiting += len(i)
                 if waiting > 1_000_000:
                     found, waiting = [_closest(np.concatenate(found), most)], 0
@@ -203,7 +207,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 3) ->
                 [*(batch.column(c) for c in ("doc_id", "line", "digest", "more")), pa.array(match, pa.bool_())],
                 ["doc_id", "line", "digest", "more", "match"])
 
-    most = 4
+    most = 2
     while True:
         pairs = stored(_candidates(_postings(docs, counts, percent, least_words), percent, most)
                        .groupBy("doc_id", "line", "earlier_id", "earlier_line").agg(F.max("more").alias("more")))
