@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import text_arrays as ta
 from ordermart.llm.groups import grouped, together
-from ordermart.operators.graph import stored
+from ordermart.operators.graph import stored, written
 
 SEED_BYTES = 16
 RUN_ROWS = 50_000
@@ -282,18 +282,18 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     anchors = stored(_read_anchors(docs, length))
     cores = anchors.groupBy("core").agg(F.count("*").alias("n"), F.min("frame").alias("low"), F.max("frame").alias("high"))
-    hits = stored(anchors.join(cores.where("n > 1"), "core"))
-    frames = stored(hits.where("low != high").groupBy("core", "frame").agg(
+    hits = stored(anchors.join(cores.where("n > 1").selectExpr("core", "low = high AS alike"), "core"))
+    frames = stored(hits.where("NOT alike").groupBy("core", "frame").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "place")).alias("one")))
     edges = frames.where("copies = 1").select("core").distinct()
     asked = stored(frames.join(edges, "core").select(
         "one.key", "one.place", "core", F.expr("if(copies > 1, 1L, 0L)").alias("several")))
-    same = hits.where("low = high").select("key", "place").union(
-        hits.where("low != high").join(frames.where("copies > 1").select("core", "frame"), ["core", "frame"])
+    same = hits.where("alike").select("key", "place").union(
+        hits.where("NOT alike").join(frames.where("copies > 1").select("core", "frame"), ["core", "frame"])
         .select("key", "place"))
     sure = same.groupBy("key").agg(F.collect_set("place").alias("sure"))
     asked_of = asked.groupBy("key").agg(F.collect_list(F.struct("place", "core", "several")).alias("asked"))
-    affected = stored(docs.select("key", "text").join(sure.join(asked_of, "key", "full"), "key").dropDuplicates(["key"]))
+    affected = written(docs.select("key", "text").join(sure.join(asked_of, "key", "full"), "key").dropDuplicates(["key"]))
     parts = max(1, asked.count() // (2 * RUN_ROWS))
     edge = _edge_windows(_sorted_runs(affected, length, parts), length) \
         .groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("edge"))
