@@ -21,7 +21,9 @@ from ordermart.llm.near_duplicates import digest
 from ordermart.operators.graph import stored
 
 COUNTERS = 1 << 16
-NEAR_BOUND = 6
+
+# Lines of more words also carry a parity of 512 bits, as 128 no longer tell them apart.
+LONG_LINE = 150
 
 
 def _line_words(block: ta.Block, least_words: int) -> tuple[np.ndarray, ...]:
@@ -82,6 +84,14 @@ def _postings(docs: DataFrame, counts: np.ndarray, percent: int, least_words: in
                     bit = ((value >> np.uint64(50)) & np.uint64(127)).astype(np.int64) - 64 * half
                     own = np.where((bit >= 0) & (bit < 64), np.uint64(1) << (bit & 63).astype(np.uint64), np.uint64(0))
                     halves.append(np.bitwise_xor.reduceat(own, start).view(np.int64)[line])
+                # The wide parities of long lines, eight numbers each.
+                lengthy = size > LONG_LINE
+                slot = np.cumsum(lengthy[start]) - 1
+                wide = np.zeros((int(lengthy[start].sum()), 8), np.uint64)
+                bit = (value[lengthy] >> np.uint64(40)) & np.uint64(511)
+                np.bitwise_xor.at(wide, (slot[line[lengthy]], (bit >> np.uint64(6)).astype(np.int64)),
+                                  np.uint64(1) << (bit & np.uint64(63)))
+                packed = [w.tobytes() for w in wide]
                 rarity = shared.value[(value % np.uint64(COUNTERS)).astype(np.int64)]
                 order = np.lexsort((value, rarity, line))
                 place = np.arange(len(row)) - start[line]
@@ -91,19 +101,22 @@ def _postings(docs: DataFrame, counts: np.ndarray, percent: int, least_words: in
                 facts = np.minimum(size[keep], 65535) << 16 | np.minimum(place[keep], 65535)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(word | facts), pa.array(ids[block.first + row[keep]]), pa.array(number[keep]),
-                     pa.array(halves[0][keep]), pa.array(halves[1][keep])], ["word", "doc_id", "line", "low", "high"])
+                     pa.array(halves[0][keep]), pa.array(halves[1][keep]),
+                     pa.array([packed[k] if more else None for k, more in
+                               zip(slot[line[keep]].tolist(), lengthy[keep].tolist())], pa.binary())],
+                    ["word", "doc_id", "line", "low", "high", "wide"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        post, "word bigint, doc_id bigint, line bigint, low bigint, high bigint")
+        post, "word bigint, doc_id bigint, line bigint, low bigint, high bigint, wide binary")
 
 
 def _closest(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``most`` pairs for each later line, closest first, and which lines have more.
 
-    Rows hold later doc and line, earlier doc and line, by how many words they
-    seem to fall short of the bound on differing words (negated), and a mark.  A
-    line whose closest pair is near the bound keeps all its pairs: any of
-    them may be the one that matches.
+    Rows hold later doc and line, earlier doc and line, how far the words that
+    seem to differ exceed six tenths of those allowed, and a mark.  A line whose
+    closest pair does exceed that keeps all its pairs: any of them may be the
+    one that matches.
     """
     order = np.lexsort((pairs[:, 3], pairs[:, 2], pairs[:, 4], pairs[:, 1], pairs[:, 0]))
     pairs = pairs[order]
@@ -114,7 +127,7 @@ def _closest(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     head[1:] = (pairs[1:, :2] != pairs[:-1, :2]).any(1)
     start = np.flatnonzero(head)
     group = np.cumsum(head) - 1
-    keep = (np.arange(len(pairs)) - start[group] < most) | (pairs[start, 4] > -NEAR_BOUND)[group]
+    keep = (np.arange(len(pairs)) - start[group] < most) | (pairs[start, 4] > 0)[group]
     more = np.bincount(group, weights=~keep, minlength=len(start)) + np.bincount(group, weights=pairs[:, 5]) > 0
     pairs[:, 5] = more[group]
     return pairs[keep]
@@ -131,8 +144,13 @@ def _candidates(postings: DataFrame, percent: int, most: int) -> DataFrame:
         table = pa.Table.from_batches(held)
         word, doc, line, low, high = (table.column(c).to_numpy() for c in ("word", "doc_id", "line", "low", "high"))
         low, high = low.view(np.uint64), high.view(np.uint64)
+        column = table.column("wide")
+        lengthy = column.is_valid().to_numpy()
+        slot = np.cumsum(lengthy) - 1
+        wide = np.frombuffer(b"".join(column.drop_null().to_pylist()), np.uint64).reshape(-1, 8)
         order = np.lexsort((line, doc, word >> 32))
-        word, doc, line, low, high = (x[order] for x in (word, doc, line, low, high))
+        word, doc, line, low, high, lengthy, slot = (
+            x[order] for x in (word, doc, line, low, high, lengthy, slot))
         size, place, name = word >> 16 & 65535, word & 65535, word >> 32
         end = np.searchsorted(name, name, side="right")
         found, waiting = [np.zeros((0, 6), np.int64)], 0
@@ -151,11 +169,13 @@ def _candidates(postings: DataFrame, percent: int, most: int) -> DataFrame:
             fits |= (x == 65535) | (y == 65535)
             i, j, room = i[fits], j[fits], (x + y - 2 * need)[fits]
             apart = np.bitwise_count(low[i] ^ low[j]).astype(np.int64) + np.bitwise_count(high[i] ^ high[j])
+            both = np.flatnonzero(lengthy[i] & lengthy[j] & (apart <= room))
+            apart[both] = np.maximum(apart[both], np.bitwise_count(wide[slot[i[both]]] ^ wide[slot[j[both]]]).sum(1))
             fits = (apart <= room) | (size[i] == 65535) | (size[j] == 65535)
             fits &= (doc[i] != doc[j]) | (line[i] != line[j])
             i, j = i[fits], j[fits]
             if len(i):
-                found.append(np.stack([doc[j], line[j], doc[i], line[i], (apart - room)[fits], np.zeros(len(i), np.int64)], 1))
+                found.append(np.stack([doc[j], line[j], doc[i], line[i], (10 * apart - 6 * room)[fits], np.zeros(len(i), np.int64)], 1))
                 waiting += len(i)
                 if waiting > 1_000_000:
                     found, waiting = [_closest(np.concatenate(found), most)], 0
