@@ -84,6 +84,7 @@ def _postings(docs: DataFrame, counts: np.ndarray, percent: int, least_words: in
                     bit = ((value >> np.uint64(50)) & np.uint64(127)).astype(np.int64) - 64 * half
                     own = np.where((bit >= 0) & (bit < 64), np.uint64(1) << (bit & 63).astype(np.uint64), np.uint64(0))
                     halves.append(np.bitwise_xor.reduceat(own, start).view(np.int64)[line])
+                whole = ta.mix(np.add.reduceat(ta.mix(value), start)).view(np.int64)[line]
                 # The wide parities of long lines, eight numbers each.
                 lengthy = size > LONG_LINE
                 slot = np.cumsum(lengthy[start]) - 1
@@ -101,13 +102,13 @@ def _postings(docs: DataFrame, counts: np.ndarray, percent: int, least_words: in
                 facts = np.minimum(size[keep], 65535) << 16 | np.minimum(place[keep], 65535)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(word | facts), pa.array(ids[block.first + row[keep]]), pa.array(number[keep]),
-                     pa.array(halves[0][keep]), pa.array(halves[1][keep]),
+                     pa.array(whole[keep]), pa.array(halves[0][keep]), pa.array(halves[1][keep]),
                      pa.array([packed[k] if more else None for k, more in
                                zip(slot[line[keep]].tolist(), lengthy[keep].tolist())], pa.binary())],
-                    ["word", "doc_id", "line", "low", "high", "wide"])
+                    ["word", "doc_id", "line", "words", "low", "high", "wide"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        post, "word bigint, doc_id bigint, line bigint, low bigint, high bigint, wide binary")
+        post, "word bigint, doc_id bigint, line bigint, words bigint, low bigint, high bigint, wide binary")
 
 
 def _closest(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,18 +143,27 @@ def _candidates(postings: DataFrame, percent: int, most: int) -> DataFrame:
         if not held:
             return
         table = pa.Table.from_batches(held)
-        word, doc, line, low, high = (table.column(c).to_numpy() for c in ("word", "doc_id", "line", "low", "high"))
+        word, doc, line, words, low, high = (
+            table.column(c).to_numpy() for c in ("word", "doc_id", "line", "words", "low", "high"))
         low, high = low.view(np.uint64), high.view(np.uint64)
         column = table.column("wide")
         lengthy = column.is_valid().to_numpy()
         slot = np.cumsum(lengthy) - 1
         wide = np.frombuffer(b"".join(column.drop_null().to_pylist()), np.uint64).reshape(-1, 8)
-        order = np.lexsort((line, doc, word >> 32))
+        # Of lines with equal words, the first stands for all; the others match it.
+        order = np.lexsort((line, doc, words, word >> 32))
+        new = np.ones(len(order), bool)
+        new[1:] = (words[order[1:]] != words[order[:-1]]) | (word[order[1:]] >> 32 != word[order[:-1]] >> 32)
+        first = order[new][np.cumsum(new) - 1][~new]
+        copy, order = order[~new], order[new]
+        sure = np.full(len(copy), -1000)
+        found = [np.stack([doc[copy], line[copy], doc[first], line[first], sure, 0 * sure], 1)]
+        found[0] = found[0][(doc[copy] != doc[first]) | (line[copy] != line[first])]
+        order = order[np.lexsort((line[order], doc[order], word[order] >> 32))]
         word, doc, line, low, high, lengthy, slot = (
             x[order] for x in (word, doc, line, low, high, lengthy, slot))
         size, place, name = word >> 16 & 65535, word & 65535, word >> 32
-        end = np.searchsorted(name, name, side="right")
-        found, waiting = [np.zeros((0, 6), np.int64)], 0
+        end, waiting = np.searchsorted(name, name, side="right"), 0
         at, step = np.arange(len(name)), 1
         while True:
             at = at[at + step < end[at]]
@@ -167,6 +177,7 @@ def _candidates(postings: DataFrame, percent: int, most: int) -> DataFrame:
             fits = (np.minimum(x - place[i], y - place[j]) >= need) \
                 & (100 * np.minimum(x, y) >= percent * np.maximum(x, y))
             fits |= (x == 65535) | (y == 65535)
+            fits &= x + y > 2 * need  # the words do differ
             i, j, room = i[fits], j[fits], (x + y - 2 * need)[fits]
             apart = np.bitwise_count(low[i] ^ low[j]).astype(np.int64) + np.bitwise_count(high[i] ^ high[j])
             both = np.flatnonzero(lengthy[i] & lengthy[j] & (apart <= room))
