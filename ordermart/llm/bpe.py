@@ -4,8 +4,8 @@ Short words are encoded many at a time.  Each word holds its parts and the ranks
 of adjacent pairs in contiguous rows: the smallest rank is found by scanning the
 row, its boundary deleted, and the two neighbouring ranks refreshed, until no
 pair has a rank.  A long word uses a heap of ranks instead, as repeated scans
-would grow with the square of its length.  Words repeat, so a Python worker
-remembers a bounded number of them.
+would grow with the square of its length.  Words repeat, so a task remembers a
+bounded number of them.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 LONG_WORD = 48
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 TEXTS_AT_ONCE = 500
 
 _NO_PAIR = np.int64(1 << 62)
@@ -212,16 +212,16 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
-_encoders: dict[tuple, Encoder] = {}
+_loaded: dict[int, WordBpe] = {}
 
 
 def encoder(definition: str, make: Callable[[WordBpe, list[int]], object]) -> Encoder:
-    """The encoder for a definition and output form, kept by the Python worker."""
-    key = (hash(definition), make.__qualname__)
-    if key not in _encoders:
-        bpe = WordBpe(definition)
-        _encoders[key] = Encoder(bpe, lambda ids: make(bpe, ids))
-    return _encoders[key]
+    """A task's encoder; the worker keeps the vocabulary, not the words, which need memory."""
+    key = hash(definition)
+    if key not in _loaded:
+        _loaded[key] = WordBpe(definition)
+    bpe = _loaded[key]
+    return Encoder(bpe, lambda ids: make(bpe, ids))
 
 
 def _written(bpe: WordBpe, ids: list[int]) -> tuple[int, str, str]:
