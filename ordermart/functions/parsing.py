@@ -82,8 +82,8 @@ def order_instant(c: Column | str) -> Column:
 def written_date(c: Column | str) -> Column:
     """The calendar date written at the start of the text, ignoring time and
     offset; NULL whenever :func:`order_instant` is NULL."""
-    ok, y, mo, d, h, mi, s, _ = _instant_parts(c)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s).cast("date"))
+    _, y, mo, d, h, mi, s, _ = _instant_parts(c)
+    return F.when(order_instant(c).isNotNull(), F.try_make_timestamp_ntz(y, mo, d, h, mi, s).cast("date"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -8,15 +8,13 @@ copies, so the choice is unique.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import latest_sql
 from ordermart.operators.common import latest_rows
 from ordermart.sources import files
-from ordermart.sources.tables import overwrite_table, read_table
+from ordermart.sources.tables import overwrite_table, read_table, swap_token
 
 
 def latest_order_state(order_header: DataFrame) -> DataFrame:
@@ -91,9 +89,9 @@ def merge_into_stored(batch: DataFrame, path: str, key: str, fmt: str = "parquet
     else:
         merged = replace_keys(target, keyed, key)
     parent, name = path.rstrip("/").rsplit("/", 1)
-    token = uuid.uuid4().hex[:12]
+    token = swap_token()
     staging = files.join_path(parent, f".{name}.staging-{token}")
-    merged.write.format(fmt).partitionBy("_bucket").mode("errorifexists").save(staging)
+    merged.repartition("_bucket").write.format(fmt).partitionBy("_bucket").mode("errorifexists").save(staging)
     for b in touched:
         part = f"_bucket={b}"
         new = files.join_path(staging, part)
@@ -114,7 +112,8 @@ def _recover_buckets(spark, path: str) -> None:
     """Move back any bucket that a stopped merge had moved aside but not replaced."""
     parent, name = path.rstrip("/").rsplit("/", 1)
     prefix = f".{name}.previous-"
-    for entry, is_dir in files.list_children(spark, parent):
+    # Newest first: older copies of a bucket come from earlier stops.
+    for entry, is_dir in sorted(files.list_children(spark, parent), reverse=True):
         if is_dir and entry.startswith(prefix):
             bucket = entry.rsplit("-", 1)[-1]
             dest = files.join_path(path, f"_bucket={bucket}")

@@ -64,10 +64,13 @@ def order_fulfillment_hours(order_header: DataFrame, order_status_lookup: DataFr
     One row per month with fulfilled orders: fulfilled_orders, avg_hours and
     approximate p50_hours and p90_hours.
     """
-    v = labeled_versions(order_header, order_status_lookup)
+    first_start = F.min(F.when(F.col("status_label") == start_label, F.col("updated_at")))
+    v = labeled_versions(order_header, order_status_lookup).withColumn(
+        "_first_start", first_start.over(Window.partitionBy("order_id")))
+    later_end = (F.col("status_label") == end_label) & (F.col("updated_at") >= F.col("_first_start"))
     per_order = v.groupBy("order_id").agg(
-        F.min(F.when(F.col("status_label") == start_label, F.col("updated_at"))).alias("_start"),
-        F.min(F.when(F.col("status_label") == end_label, F.col("updated_at"))).alias("_end"),
+        F.min("_first_start").alias("_start"),
+        F.min(F.when(later_end, F.col("updated_at"))).alias("_end"),
         F.max_by("order_date", "updated_at").alias("_current_date"),
     )
     hours = (F.unix_micros("_end") - F.unix_micros("_start")) / F.lit(3600e6)

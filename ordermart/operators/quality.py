@@ -85,7 +85,7 @@ def check_order_items(order_item: DataFrame, order_header: DataFrame, product: D
     rules = [
         ("order_id", F.col("_order_ok")),
         ("product_id", F.col("_product_ok")),
-        ("quantity", (q >= 1) & (q == F.floor(q))),
+        ("quantity", (q >= 1) & (q % 1 == 0)),
         ("status", F.col("_st_ok")),
     ]
     return _with_verdict(df, rules).drop("_order_ok", "_product_ok", "_st_ok")

@@ -89,7 +89,7 @@ def approx_heavy_hitter_products(order_item: DataFrame, support: float = 0.01,
     below half of it.
     """
     counters = int(1 / error)
-    n = order_item.where(F.col("product_id").isNotNull()).count()
+    n = order_item.count()
     summaries = order_item.select("product_id").mapInPandas(
         _misra_gries(counters), "product_id long, est_rows double, partition_rows long")
     merged = summaries.where(F.col("est_rows") > 0).groupBy("product_id").agg(

@@ -10,6 +10,7 @@ halfway.  With ``fmt='delta'`` the format's own atomic overwrite is used instead
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +32,21 @@ def table_path(root: str, layer: str, table: str) -> str:
 def _siblings(spark: SparkSession, path: str, tag: str) -> list[str]:
     parent, name = path.rstrip("/").rsplit("/", 1)
     prefix = f".{name}.{tag}-"
-    return [files.join_path(parent, n) for n, is_dir in files.list_children(spark, parent)
-            if is_dir and n.startswith(prefix)]
+    return sorted(files.join_path(parent, n) for n, is_dir in files.list_children(spark, parent)
+                  if is_dir and n.startswith(prefix))
+
+
+def swap_token() -> str:
+    """A name part that sorts by time, so the newest of several old copies is known."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
 def recover_table(spark: SparkSession, path: str) -> None:
     """Undo an interrupted swap so that ``path`` holds a whole table.
 
     If a run stopped after moving the old table aside but before moving the new
-    one in, the old table is moved back.  A half-written staging folder never
+    one in, the newest old copy is moved back.  Only writers call this; copies
+    that earlier stops left behind are older and are never chosen.  A half-written staging folder never
     becomes visible under the table's name; it is left for the operator to
     inspect rather than deleted by a later run.
     """
@@ -52,8 +59,9 @@ def recover_table(spark: SparkSession, path: str) -> None:
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the current contents of a stored table."""
-    if fmt == "parquet":
-        recover_table(spark, path)
+    if fmt == "parquet" and not files.exists(spark, path):
+        # A swap is under way or was stopped: its old copy is still whole.
+        path = next(reversed(_siblings(spark, path, "previous")), path)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"table not found: {path}")
     return spark.read.format(fmt).load(path)
@@ -97,7 +105,7 @@ def overwrite_table(
         return spark.read.format(fmt).load(path).count()
 
     parent, name = path.rstrip("/").rsplit("/", 1)
-    token = uuid.uuid4().hex[:12]
+    token = swap_token()
     staging = files.join_path(parent, f".{name}.staging-{token}")
     previous = files.join_path(parent, f".{name}.previous-{token}")
     try:
