@@ -3,8 +3,8 @@
 Spark tasks hand over Arrow batches of whole texts.  These helpers look at the
 UTF-8 bytes of many texts at once, so no step loops over words in Python.
 Words are runs of bytes other than the ASCII white space characters space and
-``\\t`` to ``\\r``; a null text has no words.  Texts are taken in blocks of a few
-megabytes, which bounds memory whatever the batch holds; a text is never cut.
+``\\t`` to ``\\r``; a null text has no words.  Texts are taken in blocks of about
+half a megabyte, which bounds memory whatever the batch holds; a text is never cut.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
