@@ -115,7 +115,8 @@ def _closest(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``most`` pairs for each later line, closest first, and which lines have more.
 
     Rows hold later doc and line, earlier doc and line, how far the words that
-    seem to differ exceed six tenths of those allowed, and a mark.  A line whose
+    seem to differ exceed six tenths of those allowed (always, if few are
+    allowed), and a mark.  A line whose
     closest pair does exceed that keeps all its pairs: any of them may be the
     one that matches.
     """
@@ -186,7 +187,7 @@ def _candidates(postings: DataFrame, percent: int, most: int) -> DataFrame:
             fits &= (doc[i] != doc[j]) | (line[i] != line[j])
             i, j = i[fits], j[fits]
             if len(i):
-                found.append(np.stack([doc[j], line[j], doc[i], line[i], (10 * apart - 6 * room)[fits], np.zeros(len(i), np.int64)], 1))
+                found.append(np.stack([doc[j], line[j], doc[i], line[i], np.where(room < 8, apart + 1, 10 * apart - 6 * room)[fits], np.zeros(len(i), np.int64)], 1))
                 waiting += len(i)
                 if waiting > 1_000_000:
                     found, waiting = [_closest(np.concatenate(found), most)], 0
