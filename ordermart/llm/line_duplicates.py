@@ -239,9 +239,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 3) ->
                 [*(batch.column(c) for c in ("doc_id", "line", "digest", "more")), pa.array(match, pa.bool_())],
                 ["doc_id", "line", "digest", "more", "match"])
 
-    most = 2
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(held >> 32))], ["name"])
+
+    postings, most, found = _postings(docs, counts, percent, least_words), 2, None
     while True:
-        pairs = stored(_candidates(_postings(docs, counts, percent, least_words), percent, most)
+        pairs = stored(_candidates(postings, percent, most)
                        .groupBy("doc_id", "line", "earlier_id", "earlier_line").agg(F.max("more").alias("more")))
         lines = pairs.select("doc_id", "line").union(pairs.select("earlier_id", "earlier_line")).distinct() \
             .groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
@@ -253,9 +258,17 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 3) ->
             verify, "doc_id bigint, line bigint, digest bigint, more bigint, match boolean")
         judged = stored(judged.groupBy("doc_id", "line", "digest").agg(
             F.max("match").alias("match"), F.max("more").alias("more")))
-        # A line whose closest candidates all fail, and which has more, needs them too.
-        if judged.where("NOT match AND more > 0").isEmpty():
-            return judged.where("match").select("doc_id", "line", "digest")
+        matched = judged.where("match").select("doc_id", "line", "digest")
+        found = matched if found is None else found.union(matched).distinct()
+        # A line whose closest candidates all fail, and which has more, needs them
+        # too: look again at the words of such lines only.
+        left = judged.where("NOT match AND more > 0").select("doc_id", "line", "digest")
+        if left.isEmpty():
+            return found
+        wanted = stored(sets.join(left, ["doc_id", "line", "digest"]).select("words")
+                        .mapInArrow(names, "name bigint").distinct())
+        postings = _postings(docs, counts, percent, least_words).withColumn("name", F.expr("shiftright(word, 32)")) \
+            .join(wanted, "name", "left_semi").drop("name")
         most *= 16
 
 
