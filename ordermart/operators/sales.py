@@ -32,15 +32,18 @@ from ordermart.operators.common import CANCELED_CODE, current_sales, latest_rows
 
 def product_revenue_by_month(order_item: DataFrame, order_header: DataFrame,
                              product: DataFrame) -> DataFrame:
-    """Monthly items, units and revenue at the current list price per product."""
-    sales = current_sales(order_item, order_header)
+    """Monthly items, units and revenue at the current list price per product.
+
+    Units are summed before prices are joined, so a best seller brings one row
+    per month to the join.
+    """
+    monthly = (current_sales(order_item, order_header)
+               .groupBy("product_id", utc_month_text("order_ts").alias("month"))
+               .agg(F.count(F.lit(1)).alias("items"), F.sum("units").alias("units")))
     prices = latest_rows(product.select("product_id", "list_price", "updated_at"), "product_id") \
         .select(F.col("product_id").alias("_pid"), parse_number("list_price").alias("price"))
-    joined = sales.join(prices, sales["product_id"] == prices["_pid"], "left")
-    return (joined.groupBy("product_id", utc_month_text("order_ts").alias("month"))
-            .agg(F.count(F.lit(1)).alias("items"),
-                 F.sum("units").alias("units"),
-                 F.sum(F.col("units") * F.col("price")).alias("revenue")))
+    return monthly.join(prices, monthly["product_id"] == prices["_pid"], "left").select(
+        "product_id", "month", "items", "units", (F.col("units") * F.col("price")).alias("revenue"))
 
 
 def _top_k(df: DataFrame, group: list[str], k: int) -> DataFrame:

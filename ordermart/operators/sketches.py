@@ -1,5 +1,5 @@
 """Approximate answers in bounded memory: distinct customers per day
-(HyperLogLog++), amount quantiles (Greenwald-Khanna style summaries behind
+(HyperLogLog), amount quantiles (Greenwald-Khanna style summaries behind
 ``percentile_approx``) and heavy-hitter products (Misra-Gries summaries)."""
 
 from __future__ import annotations
@@ -13,32 +13,25 @@ from pyspark.sql import functions as F
 from ordermart.functions.parsing import order_instant, parse_number, utc_date
 from ordermart.operators.common import latest_rows
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps estimates
-# well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's registers.  The standard error
+# is about 0.7%, and small counts are kept exactly.
+DISTINCT_LOG_REGISTERS = 14
 # Accuracy of percentile_approx: the rank error is at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_customers_by_day(order_header: DataFrame,
-                                     exact_below: int = 2000) -> DataFrame:
+def approx_distinct_customers_by_day(order_header: DataFrame) -> DataFrame:
     """Estimated distinct customers per UTC order day, any status.
 
-    Each day's count comes from a HyperLogLog++ sketch of fixed size.  A
-    sketch's relative error is largest for tiny counts, so days whose estimate
-    is below ``exact_below`` are recounted exactly; those days hold few rows by
-    definition, so large days never pay for an exact count.
+    One pass: every task keeps a HyperLogLog sketch of bounded size per day, and
+    the sketches of a day are merged.
     """
     rows = order_header.select("customer_id", utc_date(order_instant("order_date"))
                                .alias("order_date")).where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    est = rows.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("est_customers"))
-    small = est.where(F.col("est_customers") < exact_below).select("order_date")
-    exact = (rows.join(small, "order_date", "left_semi").groupBy("order_date")
-             .agg(F.count_distinct("customer_id").cast("double").alias("_exact")))
-    return (est.join(exact, "order_date", "left")
-            .select("order_date", F.coalesce("_exact", "est_customers").alias("est_customers")))
+    sketch = F.hll_sketch_agg("customer_id", F.lit(DISTINCT_LOG_REGISTERS))
+    return rows.groupBy("order_date").agg(
+        F.hll_sketch_estimate(sketch).cast("double").alias("est_customers"))
 
 
 def approx_order_amount_quantiles(order_header: DataFrame) -> DataFrame:

@@ -2,16 +2,20 @@
 
 Each job writes under an output root with the staged overwrite of
 :mod:`ordermart.sources.tables`, so rerunning it on the same input leaves the
-same tables, and returns a report read back from what it stored.
+same tables, and returns a report read back from what it stored.  Without an
+output root, the tables go to a new folder in the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.operators import current_state, quality
+from ordermart.operators.graph import checkpoint_folder
 from ordermart.sources.tables import overwrite_table, read_source_table, read_table, table_path
 
 DEDUPED_TABLES = ["order_header", "order_item", "product", "customer_account"]
@@ -28,10 +32,15 @@ def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_source_table(spark, source_dir, name)
 
 
-def store_deduplicated(spark: SparkSession, source_dir: str, out_root: str,
+def _new_root(spark: SparkSession) -> str:
+    return f"{checkpoint_folder(spark)}/tables-{uuid.uuid4()}"
+
+
+def store_deduplicated(spark: SparkSession, source_dir: str, out_root: str | None = None,
                        tables: list[str] = DEDUPED_TABLES) -> DataFrame:
     """Write each table with exact repeated rows kept once, under
     ``<out_root>/deduplicated/<table>``; returns rows in, out and removed."""
+    out_root = out_root or _new_root(spark)
     out = []
     for name in tables:
         df = _t(spark, source_dir, name)
@@ -62,49 +71,52 @@ def _store_checked(spark: SparkSession, checked: DataFrame, columns: list[str],
     return ok.unionByName(bad).select(*report)
 
 
-def store_checked_orders(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
+def store_checked_orders(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     orders = _t(spark, source_dir, "order_header")
     checked = quality.check_order_header(orders, _t(spark, source_dir, "order_status_lookup"))
-    return _store_checked(spark, checked, orders.columns, "order_header", out_root,
+    return _store_checked(spark, checked, orders.columns, "order_header",
+                          out_root or _new_root(spark),
                           ["order_id", "updated_at", "is_valid", "reason"])
 
 
-def store_checked_items(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
+def store_checked_items(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     items = _t(spark, source_dir, "order_item")
     checked = quality.check_order_items(items, _t(spark, source_dir, "order_header"),
                                         _t(spark, source_dir, "product"),
                                         _t(spark, source_dir, "order_item_status_lookup"))
-    return _store_checked(spark, checked, items.columns, "order_item", out_root,
+    return _store_checked(spark, checked, items.columns, "order_item",
+                          out_root or _new_root(spark),
                           ["order_item_id", "updated_at", "is_valid", "reason"])
 
 
-def store_checked_payments(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
+def store_checked_payments(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     payments = _t(spark, source_dir, "payment")
     checked = quality.check_payments(payments, _t(spark, source_dir, "order_header"),
                                      _t(spark, source_dir, "payment_method"))
-    return _store_checked(spark, checked, payments.columns, "payment", out_root,
+    return _store_checked(spark, checked, payments.columns, "payment",
+                          out_root or _new_root(spark),
                           ["payment_id", "is_valid", "reason"])
 
 
-def store_current_orders(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
+def store_current_orders(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the current-state order table under ``current/order`` and read it back."""
-    path = table_path(out_root, "current", "order")
+    path = table_path(out_root or _new_root(spark), "current", "order")
     overwrite_table(current_state.latest_order_state(_t(spark, source_dir, "order_header")), path,
                     overwrite_schema=True)
     return read_table(spark, path)
 
 
-def store_current_items(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
+def store_current_items(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the current-state item table under ``current/order_item`` and read it back."""
-    path = table_path(out_root, "current", "order_item")
+    path = table_path(out_root or _new_root(spark), "current", "order_item")
     overwrite_table(current_state.latest_order_item_state(_t(spark, source_dir, "order_item")),
                     path, overwrite_schema=True)
     return read_table(spark, path)
 
 
-def store_customer_history(spark: SparkSession, source_dir: str, out_root: str) -> DataFrame:
+def store_customer_history(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the customer history table under ``history/customer`` and read it back."""
-    path = table_path(out_root, "history", "customer")
+    path = table_path(out_root or _new_root(spark), "history", "customer")
     overwrite_table(current_state.customer_scd2_history(_t(spark, source_dir, "customer_account")),
                     path, overwrite_schema=True)
     return read_table(spark, path)

@@ -13,6 +13,9 @@ how it runs (``{"availableNow": True}`` processes what has arrived and stops).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,16 +63,14 @@ def upsert_by_key(batch: DataFrame, path: str, keys: list[str]) -> None:
     total of its key, so replaying a batch writes the same values again.
     """
     spark = batch.sparkSession
-    if not files.exists(spark, path):
+    batch = batch.persist()  # both the keys and the rows are read
+    if files.exists(spark, path):
+        stored = read_table(spark, path)
+        same = reduce(and_, [stored[k].eqNullSafe(batch[k]) for k in keys])
+        overwrite_table(stored.join(batch.select(*keys), same, "left_anti").unionByName(batch), path)
+    else:
         overwrite_table(batch, path)
-        return
-    stored = read_table(spark, path)
-    cond = None
-    for k in keys:
-        c = stored[k].eqNullSafe(batch[k])
-        cond = c if cond is None else cond & c
-    kept = stored.join(batch.select(*keys), cond, "left_anti")
-    overwrite_table(kept.unionByName(batch), path)
+    batch.unpersist()
 
 
 # Append jobs --------------------------------------------------------------
@@ -99,15 +100,16 @@ def start_dedupe_order_items(spark: SparkSession, incoming: str, out_path: str,
 
 
 def start_item_order_join(spark: SparkSession, items_in: str, orders_in: str, out_path: str,
-                          checkpoint: str, within_days: int = 60, lateness: str = "1 day",
+                          checkpoint: str, within_days: int = 60, lateness: str = "60 days",
                           trigger: dict | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Join item and order change rows on order_id within ``within_days`` of
     each other's updated_at.
 
     Both sides carry a watermark on updated_at, and the time bound in the join
-    condition lets Spark drop state older than the allowance.  The watermark
-    assumes rows arrive roughly in updated_at order, up to ``lateness``.
+    condition lets Spark drop state older than the allowance.  Rows may arrive
+    up to ``lateness`` out of updated_at order; the query's progress counts those
+    beyond it as ``numRowsDroppedByWatermark``.
     """
     items = (read_stream(spark, items_in, ORDER_ITEM_SCHEMA, max_files_per_trigger)
              .withColumnRenamed("updated_at", "item_updated_at")
@@ -151,33 +153,39 @@ def start_orders_by_date(spark: SparkSession, incoming: str, out_path: str, chec
 
 def start_order_total_on_time(spark: SparkSession, incoming: str, out_path: str,
                               checkpoint: str, allowance_hours: int = 72,
-                              lateness_hours: int = 24, trigger: dict | None = None,
+                              trigger: dict | None = None,
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Daily revenue from rows that arrive within ``allowance_hours`` of the
-    order instant.
+    order instant; read it with :func:`read_order_total_on_time`.
 
-    Rows later than the allowance are dropped by an explicit filter, so the
-    result does not depend on arrival order.  The watermark on the order
-    instant (allowance plus ``lateness_hours`` of arrival disorder) lets Spark
-    finalize a day and drop its state once no admissible row can still arrive.
+    The state is one small row per day and is kept, so the order in which rows
+    are delivered does not matter: a late delivery corrects its day.
     """
     stream = read_stream(spark, incoming, ORDER_HEADER_SCHEMA, max_files_per_trigger)
     ts = order_instant("order_date")
-    kept = (stream.withColumn("order_ts", ts)
-            .where(F.col("order_ts").isNotNull() & not_canceled_code("status")
-                   & (F.col("updated_at") <= F.col("order_ts")
-                      + F.expr(f"INTERVAL {allowance_hours} HOURS")))
-            .withWatermark("order_ts", f"{allowance_hours + lateness_hours} hours"))
-    daily = (kept.groupBy(F.window("order_ts", "1 day"))
-             .agg(F.count(F.lit(1)).alias("order_count"),
-                  F.sum(parse_number("order_amount")).alias("order_total"))
-             .select(utc_date(F.col("window.start")).alias("order_date"),
-                     "order_count", "order_total"))
+    on_time = F.coalesce(not_canceled_code("status") & (
+        F.col("updated_at") <= ts + F.expr(f"INTERVAL {allowance_hours} HOURS")), F.lit(False))
+    daily = (stream.groupBy(utc_date(ts).alias("order_date"))
+             .agg(F.count(F.when(on_time, 1)).alias("order_count"),
+                  F.sum(F.when(on_time, parse_number("order_amount"))).alias("order_total"),
+                  F.max("updated_at").alias("seen_until")))
     return _start(daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                   .foreachBatch(lambda b, _id: upsert_by_key(b, out_path, ["order_date"])),
                   trigger)
 
 
+def read_order_total_on_time(spark: SparkSession, path: str, allowance_hours: int = 72) -> DataFrame:
+    """order_date, order_count, order_total and is_final of each day with rows on time.
+
+    A day is final once some row's updated_at has passed its end by the allowance.
+    """
+    days = read_table(spark, path)
+    seen = days.agg(F.max("seen_until").alias("_seen"))
+    end = F.date_add("order_date", 1).cast("timestamp") + F.expr(f"INTERVAL {allowance_hours} HOURS")
+    return days.crossJoin(F.broadcast(seen)).where("order_count > 0").select(
+        "order_date", "order_count", "order_total", (F.col("_seen") > end).alias("is_final"))
+
+
 def start_hourly_revenue(spark: SparkSession, incoming: str, out_path: str, checkpoint: str,
                          trigger: dict | None = None,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -218,21 +226,34 @@ def product_units_by_day(items: DataFrame, order_header: DataFrame) -> DataFrame
         F.sum("units").alias("units"), F.count(F.lit(1)).alias("items"))
 
 
-def start_product_units_by_day(spark: SparkSession, incoming_items: str, order_header: DataFrame,
-                               item_state_path: str, out_path: str, checkpoint: str,
-                               bucket_width: int = 4_000_000, trigger: dict | None = None,
+def start_product_units_by_day(spark: SparkSession, incoming_items: str, incoming_orders: str,
+                               item_state_path: str, order_state_path: str, out_path: str,
+                               checkpoint: str, bucket_width: int = 4_000_000,
+                               trigger: dict | None = None,
                                max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Units per product and order day from the item stream.
+    """Units per product and order day from the item and order streams.
 
-    Each batch is merged into the bucketed current item state; the daily table
-    is then rebuilt from that state joined to the current orders, so item
-    changes correct the days they moved from and to.
+    Each batch is merged into the bucketed current state of items and orders; the
+    daily table is then rebuilt from both, so a change of either corrects the
+    days it moved from and to.
     """
-    def on_batch(batch: DataFrame, _id: int) -> None:
-        merge_into_stored(batch, item_state_path, "order_item_id", bucket_width=bucket_width)
-        state = read_current_state(spark, item_state_path)
-        overwrite_table(product_units_by_day(state, order_header), out_path)
+    items = read_stream(spark, incoming_items, ORDER_ITEM_SCHEMA, max_files_per_trigger)
+    orders = read_stream(spark, incoming_orders, ORDER_HEADER_SCHEMA, max_files_per_trigger)
+    item_columns, order_columns = items.columns, orders.columns
 
-    stream = read_stream(spark, incoming_items, ORDER_ITEM_SCHEMA, max_files_per_trigger)
-    return _start(stream.writeStream.option("checkpointLocation", checkpoint)
+    def on_batch(batch: DataFrame, _id: int) -> None:
+        batch = batch.persist()
+        for source, columns, key, path in (("item", item_columns, "order_item_id", item_state_path),
+                                           ("order", order_columns, "order_id", order_state_path)):
+            rows = batch.where(F.col("source") == source).select(*columns)
+            if not rows.isEmpty():
+                merge_into_stored(rows, path, key, bucket_width=bucket_width)
+        batch.unpersist()
+        if files.exists(spark, item_state_path) and files.exists(spark, order_state_path):
+            overwrite_table(product_units_by_day(read_current_state(spark, item_state_path),
+                                                 read_current_state(spark, order_state_path)), out_path)
+
+    changes = items.withColumn("source", F.lit("item")).unionByName(
+        orders.withColumn("source", F.lit("order")), allowMissingColumns=True)
+    return _start(changes.writeStream.option("checkpointLocation", checkpoint)
                   .foreachBatch(on_batch), trigger)

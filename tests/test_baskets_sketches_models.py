@@ -3,6 +3,7 @@ models against held-out quality."""
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 from collections import Counter
@@ -11,7 +12,9 @@ import numpy as np
 import pytest
 
 from ordermart.functions.parsing import kept_code_sql, latest_sql, order_instant_sql, parse_number_sql
+from ordermart.operators import models, sales
 from ordermart.plans import analytics
+from ordermart.sources.tables import read_source_table
 from tests.conftest import duck
 
 
@@ -142,7 +145,6 @@ def test_heavy_hitters_bounds(spark, sf01):
 
 def test_heavy_hitters_with_many_partitions(spark, sf01):
     from ordermart.operators import sketches
-    from ordermart.sources.tables import read_source_table
     items = read_source_table(spark, sf01, "order_item").repartition(16)
     counts = dict(duck(sf01).execute(
         "SELECT product_id, count(*) FROM order_item WHERE product_id IS NOT NULL GROUP BY 1").fetchall())
@@ -187,26 +189,28 @@ def test_kmeans_segments_cover_customers(spark, sf01):
     assert {r.segment for r in rows} <= set(range(5))
 
 
-def test_forecast_matches_least_squares(spark, sf001):
-    from ordermart.operators import models
-    from ordermart.sources.tables import read_source_table
-    weekly = {(r.product_id, r.week_start): r.units for r in models.weekly_product_units(
-        read_source_table(spark, sf001, "order_item"),
-        read_source_table(spark, sf001, "order_header")).collect()}
-    last = max(w for _, w in weekly)
-    got = {(r.product_id, r.week_start): r.forecast_units
-           for r in analytics.weekly_demand_forecast(spark, sf001).collect()}
-    import datetime as dt
-    for p in {p for p, _ in weekly}:
-        y = np.array([weekly.get((p, last - dt.timedelta(days=7 * (11 - t))), 0.0) for t in range(12)])
-        slope, intercept = np.polyfit(np.arange(12), y, 1)
-        for h in range(4):
-            want = max(intercept + slope * (12 + h), 0.0)
-            assert math.isclose(got[(p, last + dt.timedelta(days=7 * (h + 1)))], want,
-                                rel_tol=1e-6, abs_tol=1e-6)
-
-
-def test_recommendations_exclude_bought_and_beat_popularity(spark, sf01):
+def test_forecast_beats_last_week_on_held_out_weeks(spark, sf01):
+    daily = sales.daily_product_units(read_source_table(spark, sf01, "order_item"),
+                                      read_source_table(spark, sf01, "order_header")).toPandas()
+    daily["week"] = [d - dt.timedelta(days=d.weekday()) for d in daily.order_day]
+    last = max(daily.order_day)
+    complete = [w for w in sorted(set(daily.week)) if w + dt.timedelta(days=6) <= last]
+    weekly = daily.groupby(["product_id", "week"]).units.sum().to_dict()
+    errors, naive = 0.0, 0.0
+    for held_out in complete[-4:-1]:
+        # Days of the held-out week itself must not matter: it is still running.
+        known = daily[[d < held_out + dt.timedelta(days=3) for d in daily.order_day]]
+        rows = models.forecast_weekly_units(
+            spark.createDataFrame(known[["product_id", "order_day", "units"]]), horizon_weeks=1).collect()
+        assert {r.week_start for r in rows} == {held_out}
+        for r in rows:
+            actual = weekly.get((r.product_id, held_out), 0.0)
+            errors += abs(r.forecast_units - actual)
+            naive += abs(weekly.get((r.product_id, held_out - dt.timedelta(days=7)), 0.0) - actual)
+    assert errors < naive
+
+
+def test_everybody_gets_ten_unbought_products(spark, sf01):
     df = analytics.product_recommendations(spark, sf01)
     rows = df.collect()
     assert rows and all(1 <= r["rank"] <= 10 for r in rows)
@@ -216,8 +220,11 @@ def test_recommendations_exclude_bought_and_beat_popularity(spark, sf01):
         JOIN {latest_sql('order_header', 'order_id')} o USING (order_id)
         WHERE {kept_code_sql('o.status')} AND {order_instant_sql('o.order_date')} IS NOT NULL
           AND {parse_number_sql('i.quantity')} > 0""").fetchall())
+    bought = {(c, p) for c, p in bought if c is not None and p is not None}
     assert not any((r.customer_id, r.product_id) in bought for r in rows)
-
+    products = len({p for _, p in bought})
+    owned, got = Counter(c for c, _ in bought), Counter(r.customer_id for r in rows)
+    assert got == {c: min(10, products - n) for c, n in owned.items() if n < products}
 
 
 def test_basket_reference_sql(spark, sf01):
