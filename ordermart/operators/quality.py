@@ -21,6 +21,7 @@ from ordermart.functions.parsing import (
     status_code_sql,
 )
 from ordermart.operators.current_state import latest_order_state
+from ordermart.operators.common import left_join_dimension
 
 
 def _first_failure(rules: list[tuple[str, Column]]) -> Column:
@@ -36,10 +37,17 @@ def _with_verdict(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     return df.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull())
 
 
-def _has_key(df: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a boolean column: some parent row has the child's non-NULL key."""
+def _has_key(df: DataFrame, parents: DataFrame, key: str, flag: str,
+             salt_from: str | None = None) -> DataFrame:
+    """Add a boolean column: some parent row has the child's non-NULL key.
+
+    With ``salt_from``, a row id of the child, keys that hold many rows are
+    spread over many tasks.
+    """
     keys = parents.select(F.col(key).alias("_pk")).distinct().withColumn(flag, F.lit(True))
-    return (df.join(keys, df[key] == keys["_pk"], "left").drop("_pk")
+    joined = left_join_dimension(df, keys, key, "_pk", salt_from) if salt_from else \
+        df.join(keys, df[key] == keys["_pk"], "left")
+    return (joined.drop("_pk")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
@@ -79,7 +87,7 @@ def check_order_items(order_item: DataFrame, order_header: DataFrame, product: D
     (a code that is an item lookup id).
     """
     df = _has_key(order_item, order_header, "order_id", "_order_ok")
-    df = _has_key(df, product, "product_id", "_product_ok")
+    df = _has_key(df, product, "product_id", "_product_ok", salt_from="order_item_id")
     df = _code_in_lookup(df, order_item_status_lookup, "order_item_status_lookup_id", "_st_ok")
     q = parse_number("quantity")
     rules = [

@@ -52,15 +52,12 @@ def attach_orders(items: DataFrame, decoded_orders: DataFrame,
     """Left-join each item to every row of its order; keeps the order side's id
     as ``_order_key`` for the silver sort.
 
-    Both sides are shuffled on order_id, which also spreads the per-row date
-    parsing that follows over all shuffle partitions; adaptive execution splits
-    a hot order's partition.  Known ``hot_orders`` (such as a bulk order
+    Both sides are shuffled on order_id; adaptive execution splits a hot order's
+    partition.  Known ``hot_orders`` (such as a bulk order
     holding a large share of the items) can be salted instead.
     """
-    o = decoded_orders.select(
-        F.col("order_id").alias("_order_key"), "order_status", "order_amount", "currency",
-        F.col("order_date").alias("_raw_order_date"),
-    )
+    o = decoded_orders.select(F.col("order_id").alias("_order_key"),
+                              *[c for c in SILVER_COLUMNS if c in decoded_orders.columns and c != "order_id"])
     if hot_orders:
         return left_join_salted(items, o, "order_id", "_order_key", hot_orders,
                                 salt_from="order_item_id")
@@ -80,13 +77,13 @@ def attach_products(items: DataFrame, product: DataFrame, hot_products: list | N
                                hot=hot_products).drop("_product_key")
 
 
-def with_calendar_fields(df: DataFrame, raw_date: str = "_raw_order_date") -> DataFrame:
-    """order_date (UTC day text), order_utc_date (raw text), year, month, ISO week."""
-    d = written_date(raw_date)
+def with_calendar_fields(df: DataFrame) -> DataFrame:
+    """order_date as UTC day text, order_utc_date (the raw text), year, month, ISO week."""
+    d = written_date("order_date")
     return df.select(
-        "*",
-        utc_day_text(order_instant(raw_date)).alias("order_date"),
-        F.col(raw_date).alias("order_utc_date"),
+        *[c for c in df.columns if c != "order_date"],
+        utc_day_text(order_instant("order_date")).alias("order_date"),
+        F.col("order_date").alias("order_utc_date"),
         F.year(d).alias("order_year"),
         F.month(d).alias("order_month"),
         iso_week(d).alias("order_week"),
@@ -117,10 +114,10 @@ def order_item_silver(
         order_header.select("order_id", "status", "order_date", "order_amount", "currency"),
         order_status_lookup,
     )
-    joined = attach_orders(items, orders, hot_orders)
+    # Dates are parsed once per order row, not once per item.
+    joined = attach_orders(items, with_calendar_fields(orders), hot_orders)
     joined = attach_products(joined, product.select("product_id", "product_name"), hot_products)
-    joined = decode_item_status(joined, order_item_status_lookup)
-    out = with_calendar_fields(joined)
+    out = decode_item_status(joined, order_item_status_lookup)
     if sort:
         out = out.orderBy(F.col("_order_key").asc_nulls_first(), F.col("order_item_id").asc())
     return out.select(*SILVER_COLUMNS)

@@ -90,7 +90,7 @@ def join_item_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.attach_orders(items, decoded).select(
         "order_item_id", "order_id", "product_id", "quantity", "status",
         F.col("_order_key").alias("matched_order_id"), "order_status", "order_amount", "currency",
-        F.col("_raw_order_date").alias("order_date"))
+        "order_date")
 
 
 JOIN_ITEM_ORDER_SQL = f"""
