@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from importlib import resources
 from itertools import combinations
 
 import numpy as np
@@ -239,3 +240,27 @@ def test_licences_come_from_the_text_or_the_nearest_folder(spark):
     assert {r.id: (r.licence, r.licence_folder) for r in found} == {
         1: ("MIT", None), 2: ("MIT", "a"), 3: ("Apache-2.0", None), 4: ("Apache-2.0", "a/b/c"), 5: ("GPL-3.0", None),
         6: (None, None), 7: (None, None)}
+
+
+def test_licences_of_headers_and_whole_licence_files(spark):
+    """Usual headers, with comment marks, and full licence files; the names of holders are made up."""
+    texts = resources.files("ordermart.llm") / "licence_texts"
+    apache = """# Copyright 2020 Some Holder
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+import os
+"""
+    expected = {"a.py": (apache, "Apache-2.0"), "b.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+                "c/LICENSE": ("MIT License\n\nCopyright (c) 2020 Some Holder. All rights reserved.\n\n"
+                              + (texts / "MIT.txt").read_text(), "MIT"),
+                "c/d.py": (_text(40), "MIT"), "e.txt": ("Copyright 2020 Some Holder. All rights reserved.", "proprietary"),
+                "f.txt": ("MIT\n" + _text(20), None)}
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "Apache-2.0", "BSD-3-Clause", "BSD-2-Clause"):
+        expected[f"{name}/COPYING"] = (_text(5) + "\n" + (texts / f"{name}.txt").read_text(), name)
+        expected[f"{name}/src/x.py"] = (_text(30), name)
+    files = spark.createDataFrame([(k, p, t) for k, (p, (t, _)) in enumerate(expected.items())], "id long, path string, text string")
+    others = spark.range(100, 400).selectExpr("id", "concat('other/', id) AS path", "concat('the text of ', id) AS text")
+    found = licences.scan(files.union(others), "id").collect()
+    assert {r.path: r.licence for r in found if r.id < 100} == {p: licence for p, (_, licence) in expected.items()}
+    assert not any(r.licence for r in found if r.id >= 100)
