@@ -4,7 +4,9 @@ An exact set-similarity join over the distinct words of each line.  Words are pu
 in order of rarity.  Two lines that share enough words then share one among
 their first few, so only those are exchanged.  Lines that meet at a word pass
 filters on length, on the word's position, and on a 128-bit parity of their words
-that bounds how many words differ; the word sets decide.
+that bounds how many words differ; the word sets decide.  Lines of so few words
+that one more or less is too much match only lines of the same words, and a
+grouped minimum finds those.
 """
 
 from __future__ import annotations
@@ -46,6 +48,34 @@ def _line_words(block: ta.Block, least_words: int) -> tuple[np.ndarray, ...]:
     return row, number, value, size
 
 
+def _least_loose(percent: int) -> int:
+    """The fewest distinct words with which a line can match a line of other words."""
+    return max(1, -(-percent // (100 - percent))) if percent < 100 else 1 << 62
+
+
+def _short_repeats(docs: DataFrame, below: int) -> DataFrame:
+    """(doc_id, line, digest) of lines of fewer than ``below`` distinct words that an earlier line has too."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            for block in ta.blocks(batch.column("text")):
+                row, number, value, size = _line_words(block, 1)
+                short = size < below
+                row, number, value = row[short], number[short], value[short]
+                if len(row):
+                    start = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (number[1:] != number[:-1])]))
+                    whole = ta.mix(np.add.reduceat(ta.mix(value), start)).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[block.first + row[start]]), pa.array(number[start]), pa.array(whole)],
+                        ["doc_id", "line", "digest"])
+
+    lines = docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, line bigint, digest bigint")
+    first = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")) \
+        .where("n > 1").select("digest", "first")
+    return lines.join(first, "digest").where("doc_id != first.doc_id OR line != first.line") \
+        .select("doc_id", "line", "digest").distinct()
+
+
 def word_counts(docs: DataFrame) -> np.ndarray:
     """How often words of each hash bucket occur in all texts: a fixed number of counters."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,19 +228,19 @@ def _candidates(postings: DataFrame, percent: int, most: int) -> DataFrame:
     return postings.repartition(word).mapInArrow(meet, ", ".join(f"{n} bigint" for n in names))
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, line, digest) of every line that matches an earlier one.
 
     Lines match if their distinct words, A to Z lower-cased, have an
     intersection of at least ``percent`` of their union.  Earlier means a smaller
     doc_id, or a line further up in the same text, whether or not that line is
-    itself repeated.  Lines count from 0; those of fewer than ``least_words``
-    distinct words, and those of documents with null text or id, never match.
+    itself repeated.  Lines count from 0; those without words, and those of
+    documents with null text or id, never match.
     ``digest`` names the line's word set, as rows may repeat an id with other
     texts.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    counts = word_counts(docs)
+    counts, least_words = word_counts(docs), _least_loose(percent)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,7 +294,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 3) ->
         # too: look again at the words of such lines only.
         left = judged.where("NOT match AND more > 0").select("doc_id", "line", "digest")
         if left.isEmpty():
-            return found
+            return found.union(_short_repeats(docs, least_words))
         wanted = stored(sets.join(left, ["doc_id", "line", "digest"]).select("words")
                         .mapInArrow(names, "name bigint").distinct())
         postings = _postings(docs, counts, percent, least_words).withColumn("name", F.expr("shiftright(word, 32)")) \
@@ -272,13 +302,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 3) ->
         most *= 16
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` without the lines that :func:`repeated_lines` finds in ``text``.
 
     Rows and other columns stay; a text of which every line repeats is empty.
     """
     columns, kind = docs.columns, docs.schema
-    gone = repeated_lines(docs, percent, least_words).groupBy("doc_id").agg(
+    gone = repeated_lines(docs, percent).groupBy("doc_id").agg(
         F.collect_list(F.struct("line", "digest")).alias("_gone"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

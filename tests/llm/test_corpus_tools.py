@@ -133,14 +133,14 @@ def test_repeated_lines_match_brute_force(spark):
     base = [_text(12) for _ in range(15)]
     texts = []
     for i in range(40):
-        lines = [_text(2), "", _text(10)]
+        lines = [_text(2), "", _text(10), RNG.choice(["Read more", "more READ", "Home", "a b c", "a b"])]
         for _ in range(3):
             words = RNG.choice(base).split()
             words[RNG.randrange(12)] = RNG.choice(WORDS)
             lines.append(" ".join(words))
         texts.append((i, "\n".join(lines)))
     lines = [(i, k, set(_words(line))) for i, t in texts for k, line in enumerate(t.split("\n"))]
-    lines = [line for line in lines if len(line[2]) >= 3]
+    lines = [line for line in lines if line[2]]
     expected = {b[:2] for a, b in combinations(lines, 2) if 100 * len(a[2] & b[2]) >= 80 * len(a[2] | b[2])}
     source = spark.createDataFrame(texts, "doc_id long, text string")
     assert {(r.doc_id, r.line) for r in line_duplicates.repeated_lines(source).collect()} == expected
