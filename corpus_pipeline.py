@@ -44,8 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without strings of 400 bytes that occur more than once."""
-    return repeated_text.remove_repeats(docs)
+    """Documents without passages of over 50 words, or of 400 bytes, that occur more than once."""
+    return repeated_text.remove_repeats(docs, words=50)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

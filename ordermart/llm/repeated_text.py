@@ -272,6 +272,17 @@ def with_key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("key", F.xxhash64("doc_id", "text"))
 
 
+def _joined(ranges: list[tuple[int, int]]) -> list[dict]:
+    """Ranges that touch or overlap as one, by start."""
+    joined: list[list[int]] = []
+    for start, end in sorted(ranges):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], end)
+        else:
+            joined.append([start, end])
+    return [{"start": a, "end": b} for a, b in joined]
+
+
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """Documents that hold a string of ``length`` bytes occurring elsewhere.
 
@@ -304,13 +315,7 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
             for sure_places, edges_found in zip(batch.column("sure").to_pylist(), batch.column("edge").to_pylist()):
                 ranges = [((p >> 24) - (p >> 12 & 4095), (p >> 24) - (p & 4095) + length) for p in sure_places or ()]
                 ranges += [(e["first"], e["last"] + length) for e in edges_found or ()]
-                joined: list[list[int]] = []
-                for start, end in sorted(ranges):
-                    if joined and start <= joined[-1][1]:
-                        joined[-1][1] = max(joined[-1][1], end)
-                    else:
-                        joined.append([start, end])
-                spans.append([{"start": a, "end": b} for a, b in joined])
+                spans.append(_joined(ranges))
             kept = pa.array([bool(x) for x in spans])
             out = pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("text"),
@@ -322,6 +327,54 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         unite, "key bigint, text string, spans array<struct<start: bigint, end: bigint>>")
 
 
+def repeated_passages(docs: DataFrame, words: int, length: int = 400) -> DataFrame:
+    """Like :func:`repeated_spans`, with repeated runs of more than ``words`` words as well.
+
+    Such a run takes at least ``2 * words + 1`` bytes, so all lie in repeated
+    strings of that length; there, every run of ``words + 1`` words is counted.
+    """
+    found = written(repeated_spans(docs, 2 * words + 1))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, spans = batch.column("key").to_numpy(), batch.column("spans").to_pylist()
+            for block in ta.blocks(batch.column("text")):
+                hasher = ta.Hasher(block.data)
+                all_words = ta.words(block, hasher=hasher)
+                ranges = np.array([(r, block.offsets[r] + s["start"], block.offsets[r] + s["end"])
+                                   for r in range(block.last - block.first) for s in spans[block.first + r]], np.int64)
+                first = np.searchsorted(all_words.start, ranges[:, 1])
+                count = np.maximum(np.searchsorted(all_words.end, ranges[:, 2], side="right") - first - words, 0)
+                row = np.repeat(ranges[:, 0], count)
+                at = np.arange(len(row)) + np.repeat(first - (np.cumsum(count) - count), count)
+                start, end = all_words.start[at], all_words.end[at + words]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[block.first + row]), pa.array(hasher(start, end).view(np.int64)),
+                     pa.array(start - block.offsets[row]), pa.array(end - block.offsets[row])],
+                    ["key", "run", "start", "end"])
+
+    # Rows with equal key and text came once, but each is a place of its own.
+    copies = docs.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
+    places = stored(found.mapInArrow(runs, "key bigint, run bigint, start bigint, end bigint"))
+    repeated = places.join(copies, "key", "left").groupBy("run").agg(F.sum(F.expr("coalesce(copies, 1L)")).alias("n")) \
+        .where("n > 1").select("run")
+    passages = places.join(repeated, "run").groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("passages"))
+    lengthy = found.where(f"exists(spans, s -> s.end - s.start >= {length})").select("key")
+    strings = repeated_spans(docs.join(lengthy, "key", "left_semi"), length).select("key", F.col("spans").alias("strings"))
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [_joined([(s["start"], s["end"]) for s in [*(a or ()), *(b or ())]])
+                     for a, b in zip(batch.column("passages").to_pylist(), batch.column("strings").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key"), batch.column("text"),
+                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+                ["key", "text", "spans"])
+
+    return found.select("key", "text").join(passages.join(strings, "key", "full"), "key").mapInArrow(
+        unite, "key bigint, text string, spans array<struct<start: bigint, end: bigint>>")
+
+
 def without_spans(text: str, spans: list[dict]) -> bytes:
     """The text's UTF-8 bytes outside the given byte ranges."""
     data, parts, at = text.encode(), [], 0
@@ -359,9 +412,10 @@ def removal_digests(docs: DataFrame, length: int = 400) -> DataFrame:
         F.expr("coalesce(spans, 0L)").alias("n_spans"), F.coalesce("rest", "all").alias("kept_sha256"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """``docs`` with repeated strings of ``length`` bytes cut from ``text``.
 
+    With ``words``, repeated runs of more than so many words go too, however short.
     Every copy goes, the first included.  A character of which a cut leaves only
     some bytes goes too.  Other columns and the number of rows stay.
     """
@@ -375,5 +429,6 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(rest, pa.string())], ["_key", "_rest"])
 
     source = keyed.where("text IS NOT NULL").select(F.col("_key").alias("key"), "text")
-    rest = repeated_spans(source, length).mapInArrow(shorten, "_key bigint, _rest string")
+    spans = repeated_spans(source, length) if words is None else repeated_passages(source, words, length)
+    rest = spans.mapInArrow(shorten, "_key bigint, _rest string")
     return keyed.join(rest, "_key", "left").withColumn("text", F.coalesce("_rest", "text")).select(columns)

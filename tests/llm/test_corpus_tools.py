@@ -116,6 +116,20 @@ def test_repeated_text_matches_brute_force(docs):
     assert repeated_text.removal_digests(docs.limit(0), 60).count() == 0
 
 
+def test_repeated_passages_of_many_short_words_go(spark):
+    passage, brief, string = " ".join(["ab", "cd", "e"] * 17), " ".join(["fg", "h", "ij"] * 16), "x y" + "z" * 500
+    twice = " ".join(f"k{i}" for i in range(60))
+    parts = [_text(30) for _ in range(8)]
+    texts = [f"{parts[0]}\n{passage}\n{parts[1]}", f"{parts[2]}\n{passage}\n{parts[3]}", f"{parts[4]}\n{brief}",
+             f"{brief}\n{parts[5]}", f"{parts[6]}\n{string}", f"{parts[7]}\n{string}"]
+    rows = [*enumerate(texts), (9, twice), (9, twice)]
+    assert len(passage.split()) == 51 and len(passage) < 400
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), words=50).collect()
+    assert sorted(tuple(r) for r in found) == [
+        (0, f"{parts[0]}\n\n{parts[1]}"), (1, f"{parts[2]}\n\n{parts[3]}"), (2, texts[2]), (3, texts[3]),
+        (4, parts[6]), (5, parts[7]), (9, ""), (9, "")]
+
+
 def test_merged_runs_know_their_common_prefixes():
     texts = [bytes(RNG.choice(b"ab") for _ in range(RNG.randint(0, 20))) for _ in range(300)]
     runs, first = [], 0
