@@ -142,27 +142,70 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
         sketch, "doc_id bigint, n_shingles bigint, node bigint, sketch binary")
 
 
-def _clusters(nodes: DataFrame) -> DataFrame:
-    """Distinct sets that may be linked, by cluster: (node, component)."""
+def _meetings(rest: DataFrame, side: DataFrame, close: float) -> DataFrame:
+    """Likely pairs among the sets of each band in ``rest``, which are unlike the band's hub.
+
+    Bands of many sets are compared in pairs of parts of bounded size.  A set
+    that is ``close`` to another needs no more comparisons: what is linked with
+    it is also likely with the other.
+    """
+    parts = rest.groupBy("band").agg(F.count("*").alias("n")).where("n > 1") \
+        .selectExpr("band", f"ceil(n / {PART_DOCS}) AS parts")
+    rows = rest.join(parts, "band").withColumn("part", F.expr("pmod(xxhash64(node), parts)")) \
+        .withColumn("with", F.explode(F.expr("sequence(0L, parts - 1)"))) \
+        .select("node", "band", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high")).join(side, "node")
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, "band", "low", "high"):
+            node, size = group.column("node").to_numpy(), group.column("n_shingles").to_numpy()
+            sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            left, found = np.arange(len(node)), []
+            while len(left) > 1:
+                hub, left = left[0], left[1:]
+                # Likely pairs agree in about half of the registers or more.
+                at = np.flatnonzero((sketch[left] == sketch[hub]).sum(1) >= 0.4 * REGISTERS)
+                if len(at):
+                    near = estimate_similarity(sketch[left[at]], np.repeat(sketch[hub][None], len(at), 0),
+                                               size[left[at]], np.full(len(at), size[hub]))
+                    likely = left[at[near >= LOOSE]]
+                    found.append(np.stack([node[likely], np.full(len(likely), node[hub])]))
+                    left = np.delete(left, at[near >= close])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, 1)], ["a", "b"])
+
+    return together(rows, "band", "low", "high").mapInArrow(meet, "a bigint, b bigint")
+
+
+def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
+    """Distinct sets that may be linked, by cluster: (node, component).
+
+    All sets of a band are compared with its smallest, the hub, and those not
+    close to it with each other.
+    """
+    # Distances of sets obey the triangle inequality; a tenth is for the estimates' error.
+    close = LOOSE + 1 - percent / 100 + 0.1
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("sketch", i * WIDTH + 1, WIDTH)) for i in range(BANDS)])
     banded = nodes.select("node", F.explode(keys).alias("band"))
     shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("other")) \
         .where("hub != other").select("band", "hub")
-    stars = banded.join(shared, "band").where("node != hub").select("node", "hub").distinct()
+    stars = stored(banded.join(shared, "band").where("node != hub").select("node", "hub", "band"))
     side = nodes.select("node", "sketch", "n_shingles")
-    pairs = stars.join(side, "node").join(side.toDF("hub", "hub_sketch", "hub_size"), "hub")
+    pairs = stars.select("node", "hub").distinct().join(side, "node").join(side.toDF("hub", "hub_sketch", "hub_size"), "hub")
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, REGISTERS)
                         for c in ("sketch", "hub_sketch"))
                 size_a, size_b = (batch.column(c).to_numpy() for c in ("n_shingles", "hub_size"))
-                near = estimate_similarity(a, b, size_a, size_b) >= LOOSE
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).filter(pa.array(near)) for c in ("node", "hub")], ["a", "b"])
+                    [batch.column("node"), batch.column("hub"), pa.array(estimate_similarity(a, b, size_a, size_b))],
+                    ["node", "hub", "near"])
 
-    return connected_components(pairs.mapInArrow(likely, "a bigint, b bigint"))
+    judged = stored(pairs.mapInArrow(judge, "node bigint, hub bigint, near double"))
+    rest = stored(stars.join(judged.where(F.col("near") < close).select("node", "hub"), ["node", "hub"]).select("band", "node"))
+    likely = judged.where(F.col("near") >= LOOSE).select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    return connected_components(likely.union(_meetings(rest, side, close)))
 
 
 def _compare(rows: DataFrame, percent: int) -> DataFrame:
@@ -231,7 +274,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sketches = stored(_sketches(docs, size))
     nodes = stored(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
-    members = _clusters(nodes).join(nodes.select("node", "first_id"), "node")
+    members = _clusters(nodes, percent).join(nodes.select("node", "first_id"), "node")
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -80,6 +80,20 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, parts):
         {i: (len(sets[i]), expected[i]) for i in texts}
 
 
+@pytest.mark.parametrize("parts", [2048, 2])
+def test_near_sets_meet_beside_an_unlike_one(spark, monkeypatch, parts):
+    """Sets 2 and 3 share one band only, and there with set 1, which is unlike both."""
+    monkeypatch.setattr(near_duplicates, "PART_DOCS", parts)
+    rng, width = np.random.default_rng(1), near_duplicates.WIDTH
+    sketches = rng.integers(20, 60, (6, near_duplicates.REGISTERS), dtype=np.uint8)
+    sketches[2] = sketches[1]
+    sketches[2, width::width] += 1
+    sketches[:, :width] = 7
+    nodes = spark.createDataFrame([(i + 1, 500, bytes(s)) for i, s in enumerate(sketches)],
+                                  "node long, n_shingles long, sketch binary")
+    assert {tuple(r) for r in near_duplicates._clusters(nodes, 80).collect()} == {(2, 2), (3, 2)}
+
+
 def test_near_duplicates_of_odd_rows(docs):
     found = near_duplicates.near_duplicates(docs).collect()
     assert len(found) == docs.count()
