@@ -20,8 +20,12 @@ from ordermart.llm import (
     packing,
     quality_rules,
     repeated_text,
+    url_filters,
 )
 
+# Which sites to take pages from; the longest rule that fits counts.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -81,3 +85,8 @@ def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame
     """Every embedding's links and group at a cosine of 0.9."""
     return near_vectors.near_vectors(_table(spark, source_dir, "embeddings"))
 
+
+
+def page_address_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's host, path and whether to take it."""
+    return url_filters.judge_addresses(_table(spark, source_dir, "pages"), SITE_RULES)
