@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.llm import (
     bpe,
+    lexical_search,
     line_duplicates,
     near_duplicates,
     near_vectors,
@@ -90,3 +91,8 @@ def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame
 def page_address_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page's host, path and whether to take it."""
     return url_filters.judge_addresses(_table(spark, source_dir, "pages"), SITE_RULES)
+
+
+def best_documents_per_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

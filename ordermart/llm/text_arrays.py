@@ -21,6 +21,9 @@ BLOCK_BYTES = 1 << 19
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+# Every ASCII character but letters and digits.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -106,9 +109,9 @@ class Hasher:
                    + (end - start).astype(np.uint64))
 
 
-def words(block: Block, fold_case: bool = False, hasher: Hasher | None = None) -> Spans:
-    """All words of a block in order; ``fold_case`` lower-cases A to Z."""
-    inside = ~SPACE[block.data]
+def words(block: Block, fold_case: bool = False, hasher: Hasher | None = None, apart: np.ndarray = SPACE) -> Spans:
+    """All words of a block in order; ``fold_case`` lower-cases A to Z, ``apart`` marks the bytes between words."""
+    inside = ~apart[block.data]
     edge = np.zeros(len(inside) + 1, bool)
     edge[block.offsets] = True
     begins, ends = inside.copy(), inside.copy()
