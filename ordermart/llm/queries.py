@@ -21,6 +21,7 @@ from ordermart.llm import (
     packing,
     quality_rules,
     repeated_text,
+    token_alignment,
     url_filters,
 )
 
@@ -32,9 +33,13 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_bpe_path() -> str:
     """The lower-casing word vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return _tokenizer("word_bpe_49k.json")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,3 +101,9 @@ def page_address_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def best_documents_per_item(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def tokenizer_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    return token_alignment.alignment_strength(
+        _table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
