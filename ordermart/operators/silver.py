@@ -64,17 +64,19 @@ def attach_orders(items: DataFrame, decoded_orders: DataFrame,
     return items.join(o, items["order_id"] == o["_order_key"], "left")
 
 
-def attach_products(items: DataFrame, product: DataFrame, hot_products: list | None = None
-                    ) -> DataFrame:
+def attach_products(items: DataFrame, product: DataFrame, hot_products: list | None = None,
+                    keep_key: bool = False) -> DataFrame:
     """Left-join each item to every row of its product.
 
     A product table of bounded size is broadcast; a larger one is shuffled
     with best sellers (``hot_products``, or those found in the items) salted,
-    so one product's items are spread over many tasks.
+    so one product's items are spread over many tasks.  ``keep_key`` leaves the
+    matched product's id as ``_product_key``.
     """
     p = product.select(F.col("product_id").alias("_product_key"), "product_name")
-    return left_join_dimension(items, p, "product_id", "_product_key", salt_from="order_item_id",
-                               hot=hot_products).drop("_product_key")
+    joined = left_join_dimension(items, p, "product_id", "_product_key", salt_from="order_item_id",
+                                 hot=hot_products)
+    return joined if keep_key else joined.drop("_product_key")
 
 
 def with_calendar_fields(df: DataFrame) -> DataFrame:
@@ -99,6 +101,7 @@ def order_item_silver(
     sort: bool = True,
     hot_products: list | None = None,
     hot_orders: list | None = None,
+    with_missing: bool = False,
 ) -> DataFrame:
     """Build the silver table.  Drops no item.
 
@@ -107,7 +110,9 @@ def order_item_silver(
     built on silver should pass ``sort=False``: a sort below an aggregate is
     wasted work.  ``hot_products`` forces a salted product join for those
     best sellers (see :func:`ordermart.operators.common.left_join_dimension`),
-    and ``hot_orders`` salts those orders in the order join.
+    and ``hot_orders`` salts those orders in the order join.  ``with_missing``
+    adds ``order_missing`` and ``product_missing``: the item names an order or
+    product of which there is no row.
     """
     items = order_item.select("order_item_id", "order_id", "product_id", "quantity", "status")
     orders = decode_order_status(
@@ -116,8 +121,10 @@ def order_item_silver(
     )
     # Dates are parsed once per order row, not once per item.
     joined = attach_orders(items, with_calendar_fields(orders), hot_orders)
-    joined = attach_products(joined, product.select("product_id", "product_name"), hot_products)
+    joined = attach_products(joined, product.select("product_id", "product_name"), hot_products, keep_key=True)
     out = decode_item_status(joined, order_item_status_lookup)
     if sort:
         out = out.orderBy(F.col("_order_key").asc_nulls_first(), F.col("order_item_id").asc())
-    return out.select(*SILVER_COLUMNS)
+    missing = [(F.col(key).isNotNull() & F.col(found).isNull()).alias(name) for key, found, name in (
+        ("order_id", "_order_key", "order_missing"), ("product_id", "_product_key", "product_missing"))]
+    return out.select(*SILVER_COLUMNS, *(missing if with_missing else []))
