@@ -7,33 +7,10 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import order_instant, parse_number, status_code
 
-# Largest lookup that is broadcast to every task; beyond it the join is left
-# to Catalyst's size estimate and adaptive execution.
-MAX_BROADCAST_LOOKUP_ROWS = 100_000
-
 CANCELED_CODE = 2
 CANCELED_LABEL = "Canceled"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Store an intermediate result that is read several times.
-
-    With a checkpoint folder on the session (shared storage on a cluster) the
-    result is written there and its lineage cut, so it survives lost executors
-    and holds no executor memory; otherwise it is cached.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    return df.cache()
-
-
-def join_lookup(df: DataFrame, lookup: DataFrame, on: Column, how: str = "left") -> DataFrame:
-    """Join a small code table, broadcasting it only after checking its size."""
-    if lookup.limit(MAX_BROADCAST_LOOKUP_ROWS + 1).count() <= MAX_BROADCAST_LOOKUP_ROWS:
-        lookup = F.broadcast(lookup)
-    return df.join(lookup, on, how)
-
-
 def frequent_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
     """Non-NULL keys holding at least ``share`` of the rows.
 
@@ -48,22 +25,23 @@ def frequent_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
     return [r[0] for r in counts.where(F.col("_n") >= F.lit(share * n)).select(key).collect()]
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's size estimate in bytes lets it broadcast ``df`` by itself."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def left_join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                        salt_from: str | None, max_broadcast_rows: int = 1_000_000,
-                        hot_share: float | None = 0.01, hot: list | None = None) -> DataFrame:
+                        salt_from: str | None, hot_share: float = 0.01, hot: list | None = None) -> DataFrame:
     """Left-join a dimension that may be small or large, with skew handled.
 
-    A dimension of at most ``max_broadcast_rows`` rows is broadcast, so no key
-    can be skewed.  A larger one is joined by shuffle, with the keys holding at
+    A dimension that Spark broadcasts is joined as it is, since no key can be
+    skewed then.  A larger one is joined by shuffle, with the keys holding at
     least ``hot_share`` of the fact rows (or the given ``hot`` keys) salted by
-    :func:`left_join_salted`.  With ``hot_share=None`` and no ``hot`` keys the
-    shuffled join is left to adaptive execution's skew splitting; that suits
-    keys that are nearly unique, where counting them would cost a shuffle.
+    :func:`left_join_salted`.
     """
-    if hot is None and dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        return fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], "left")
     if hot is None:
-        hot = frequent_keys(fact.select(fact_key), fact_key, hot_share) if hot_share else []
+        hot = [] if fits_broadcast(dim) else frequent_keys(fact.select(fact_key), fact_key, hot_share)
     return left_join_salted(fact, dim, fact_key, dim_key, hot, salt_from)
 
 
@@ -139,8 +117,7 @@ def current_sales(order_item: DataFrame, order_header: DataFrame) -> DataFrame:
 
 
 def rank_lowest_ties(df: DataFrame, value: str, out: str, ascending: bool = True,
-                     buckets: int | None = None,
-                     max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                     buckets: int | None = None) -> DataFrame:
     """Add ``out``: 1 + the number of rows whose ``value`` is strictly smaller
     (or larger, when descending), so ties share the lowest rank.
 
@@ -173,11 +150,10 @@ def rank_lowest_ties(df: DataFrame, value: str, out: str, ascending: bool = True
     ).select("_bucket", "_offset")
     ranks = ranked.join(F.broadcast(offsets), "_bucket").select(
         "_v", (F.lit(1) + F.col("_offset") + F.col("_before")).alias(out))
-    # Many rows may share one value (a third of customers with one order), so
-    # the join back broadcasts the ranks when few, else salts the hot values.
+    # Many rows may share one value (a third of customers with one order).  The
+    # ranks are few then, and adaptive execution broadcasts them or splits the value.
     keyed = df.withColumn("_k", key)
-    return left_join_dimension(keyed, ranks, "_k", "_v", salt_from=None,
-                               max_broadcast_rows=max_broadcast_rows).drop("_k", "_v")
+    return keyed.join(ranks, keyed["_k"] == ranks["_v"], "left").drop("_k", "_v")
 
 
 # Generic steps of the marts, usable on any DataFrame ---------------------------

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``, shared storage on a cluster).
 
-    A session without one, such as a local test, gets a new temporary folder.
+    A local session without one gets a new temporary folder; on a cluster, where
+    executors do not share such a folder, that is an error.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
     return context.getCheckpointDir()
 

@@ -18,7 +18,6 @@ from ordermart.functions.parsing import (
     status_code_sql,
     utc_month_text,
 )
-from ordermart.operators.common import join_lookup
 
 # percentile_approx accuracy: rank error at most 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
@@ -32,7 +31,7 @@ def labeled_versions(order_header: DataFrame, order_status_lookup: DataFrame) ->
     labels = order_status_lookup.select(status_code("order_status_lookup_id").alias("_lk"),
                                         "order_status").where(F.col("_lk").isNotNull())
     coded = versions.withColumn("_code", status_code("status"))
-    j = join_lookup(coded, labels, F.col("_code") == F.col("_lk"))
+    j = coded.join(labels, F.col("_code") == F.col("_lk"), "left")
     return j.select("order_id", "updated_at", "order_date", "_code",
                     F.coalesce("order_status", F.lit("unknown")).alias("status_label"))
 

@@ -56,7 +56,7 @@ def _code_in_lookup(df: DataFrame, lookup: DataFrame, id_col: str, flag: str) ->
     ids = (lookup.select(status_code(id_col).alias("_lk_code")).where("_lk_code IS NOT NULL")
            .distinct().withColumn(flag, F.lit(True)))
     joined = df.withColumn("_code", status_code("status"))
-    joined = joined.join(F.broadcast(ids), joined["_code"] == ids["_lk_code"], "left")
+    joined = joined.join(ids, joined["_code"] == ids["_lk_code"], "left")
     return joined.drop("_code", "_lk_code").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

@@ -4,8 +4,8 @@ labels and calendar fields.
 The joins are left outer equi-joins on the stored text or id, exactly as the
 source data writes them: a missing match gives NULLs, a NULL key never matches
 and repeated or versioned rows on the right multiply rows.  The two status
-lookups are broadcast after a size check, and so is the product table while its
-row count stays under a bound.  Beyond it, best-selling products, and items
+lookups are small enough for Spark to broadcast, and so is the product table at
+first.  Once it is too large for that, best-selling products, and items
 without a product, are salted in a shuffled join so one product's items never
 land in a single task.  The order join is a shuffled join whose hot orders
 adaptive execution splits.
@@ -22,7 +22,7 @@ from ordermart.functions.parsing import (
     utc_day_text,
     written_date,
 )
-from ordermart.operators.common import join_lookup, left_join_dimension, left_join_salted
+from ordermart.operators.common import left_join_dimension, left_join_salted
 
 SILVER_COLUMNS = [
     "order_id", "order_status", "order_amount", "currency", "order_item_id",
@@ -36,7 +36,7 @@ def decode_order_status(order_header: DataFrame, order_status_lookup: DataFrame)
     lk = order_status_lookup.select(
         F.col("order_status_lookup_id").alias("_osl_id"), "order_status"
     )
-    return join_lookup(order_header, lk, F.col("status") == F.col("_osl_id")).drop("_osl_id")
+    return order_header.join(lk, F.col("status") == F.col("_osl_id"), "left").drop("_osl_id")
 
 
 def decode_item_status(order_item: DataFrame, order_item_status_lookup: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def decode_item_status(order_item: DataFrame, order_item_status_lookup: DataFram
     lk = order_item_status_lookup.select(
         F.col("order_item_status_lookup_id").alias("_oisl_id"), "order_item_status"
     )
-    return join_lookup(order_item, lk, F.col("status") == F.col("_oisl_id")).drop("_oisl_id")
+    return order_item.join(lk, F.col("status") == F.col("_oisl_id"), "left").drop("_oisl_id")
 
 
 def attach_orders(items: DataFrame, decoded_orders: DataFrame,

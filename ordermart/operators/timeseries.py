@@ -24,7 +24,7 @@ from ordermart.functions.parsing import (
     utc_date,
     utc_month_text,
 )
-from ordermart.operators.common import join_lookup, latest_rows, not_canceled_code
+from ordermart.operators.common import latest_rows, not_canceled_code
 
 HOURS = 3600.0
 
@@ -113,7 +113,7 @@ def order_status_daily_funnel(order_header: DataFrame, order_status_lookup: Data
                       status_code("status").alias("_code")).agg(F.count(F.lit(1)).alias("orders"))
     labels = order_status_lookup.select(status_code("order_status_lookup_id").alias("_lk"),
                                         "order_status").where(F.col("_lk").isNotNull())
-    j = join_lookup(per, labels, F.col("_code") == F.col("_lk"))
+    j = per.join(labels, F.col("_code") == F.col("_lk"), "left")
     return (j.select("order_date", F.coalesce("order_status", F.lit("unknown")).alias("order_status"),
                      "orders")
             .groupBy("order_date", "order_status").agg(F.sum("orders").alias("orders")))

@@ -1,5 +1,5 @@
-"""Jobs that checkpoint intermediates give the same results when the session
-names no checkpoint folder and they fall back to caching."""
+"""Jobs that store intermediates give the same results when the session
+names no checkpoint folder and they make one."""
 
 from __future__ import annotations
 

@@ -32,13 +32,8 @@ def test_analyses_have_no_python_udf(spark, sf001, fn):
 
 
 def test_lookups_are_broadcast(spark, sf001):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = marts.order_item_silver(spark, sf001, sort=False)._jdf.queryExecution() \
-            .optimizedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert plan.count("broadcast") >= 2
+    plan = marts.order_item_silver(spark, sf001, sort=False)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2
 
 
 def test_top_k_has_no_full_sort(spark, sf001):

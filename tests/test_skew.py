@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart.operators import silver
@@ -32,14 +33,32 @@ def test_salted_join_equals_plain_join(spark):
     assert_same_rows(salted, plain.collect())
 
 
-def test_dimension_join_above_broadcast_bound_equals_plain(spark):
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_dimension_join_without_broadcast_equals_plain(spark, no_broadcast):
     fact, dim = _fact_dim(spark)
     plain = fact.join(dim, fact["k"] == dim["dk"], "left")
-    shuffled = left_join_dimension(fact, dim, "k", "dk", salt_from="row_id",
-                                   max_broadcast_rows=2, hot_share=0.2)
+    shuffled = left_join_dimension(fact, dim, "k", "dk", salt_from="row_id", hot_share=0.2)
+    assert "_salt" in shuffled._jdf.queryExecution().analyzed().toString()
     assert_same_rows(shuffled, plain.collect())
 
 
+def test_products_join_alike_with_and_without_broadcast(spark, odd, request):
+    t = marts.silver_inputs(spark, odd)
+    joined = silver.attach_products(t["order_item"], t["product"])
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().sparkPlan().toString()
+    rows = joined.collect()
+    request.getfixturevalue("no_broadcast")
+    shuffled = silver.attach_products(t["order_item"], t["product"])
+    assert "SortMergeJoin" in shuffled._jdf.queryExecution().sparkPlan().toString()
+    assert_same_rows(shuffled, rows)
+
+
 def test_silver_with_salted_products_equals_silver(spark, sf001):
     t = marts.silver_inputs(spark, sf001)
     hot = frequent_keys(t["order_item"], "product_id", 0.01)
@@ -56,12 +75,10 @@ def test_rank_lowest_ties_matches_brute_force(spark):
     vals = [(i, 1.0 if i % 2 else (i % 37) * 1.5) for i in range(1000)]
     df = spark.createDataFrame(vals, "id long, v double")
     for ascending in (True, False):
-        for bound in (1_000_000, 3):
-            got = {r.id: r.r for r in rank_lowest_ties(df, "v", "r", ascending=ascending, buckets=7,
-                                                       max_broadcast_rows=bound).collect()}
-            for i, v in vals:
-                smaller = sum(1 for _, w in vals if (w < v if ascending else w > v))
-                assert got[i] == 1 + smaller
+        got = {r.id: r.r for r in rank_lowest_ties(df, "v", "r", ascending=ascending, buckets=7).collect()}
+        for i, v in vals:
+            smaller = sum(1 for _, w in vals if (w < v if ascending else w > v))
+            assert got[i] == 1 + smaller
 
 
 def test_silver_with_salted_orders_equals_silver(spark, sf001):
