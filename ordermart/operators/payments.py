@@ -11,6 +11,7 @@ from ordermart.functions.parsing import (
     latest_sql,
     parse_number,
     parse_number_sql,
+    utc_month_text,
 )
 from ordermart.operators.common import latest_rows
 
@@ -63,8 +64,42 @@ def payment_method_usage(payment: DataFrame, payment_method: DataFrame) -> DataF
                  F.sum("successful_amount").alias("successful_amount")))
 
 
+def payment_failure_rate_by_method(payment: DataFrame, payment_attempt: DataFrame,
+                                   payment_method: DataFrame) -> DataFrame:
+    """Per method type and UTC month of the attempt: how many failed before the order was paid.
+
+    A failure counts if any later attempt of its order succeeded, so each
+    order's last success is all that has to be known.  Payments without an
+    attempt time are left out.
+    """
+    times = payment_attempt.select("payment_id", "attempted_at").dropDuplicates(["payment_id"])
+    methods = payment_method.select("payment_method_id", F.lower(F.trim("payment_method")).alias("method"))
+    tried = payment.join(times, "payment_id").select(
+        "order_id", "payment_method_id", "attempted_at", F.lower(F.trim("success")).alias("success"))
+    paid = tried.where("success = 'true'").groupBy("order_id").agg(F.max("attempted_at").alias("paid_at"))
+    failed = (F.col("success") == "false") & (F.col("paid_at") > F.col("attempted_at"))
+    return (tried.join(paid, "order_id", "left")
+            .groupBy("payment_method_id", utc_month_text("attempted_at").alias("month"))
+            .agg(F.count("*").alias("attempts"), F.count_if(failed).alias("failed"))
+            .join(methods, "payment_method_id", "left")
+            .groupBy("method", "month")
+            .agg(F.sum("attempts").alias("attempts"), F.sum("failed").alias("failed_before_success"))
+            .withColumn("failure_rate", F.col("failed_before_success") / F.col("attempts")))
+
+
 # Reference SQL for DuckDB, used by the tests.
 
+PAYMENT_FAILURE_RATE_BY_METHOD_SQL = """
+WITH a AS (SELECT p.order_id, t.attempted_at, lower(trim(p.success)) AS success, lower(trim(m.payment_method)) AS method
+           FROM payment p JOIN (SELECT DISTINCT * FROM payment_attempt) t USING (payment_id)
+           LEFT JOIN payment_method m USING (payment_method_id))
+SELECT method, strftime(CAST(attempted_at AS TIMESTAMP), '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(*) FILTER (f) AS BIGINT) AS failed_before_success, count(*) FILTER (f) / count(*) AS failure_rate
+FROM (SELECT *, success = 'false' AND EXISTS (SELECT 1 FROM a b WHERE b.order_id = a.order_id AND b.success = 'true'
+                                              AND b.attempted_at > a.attempted_at) AS f FROM a)
+GROUP BY 1, 2
+"""
+
 PAYMENT_RECONCILIATION_SQL = f"""
 WITH o AS (SELECT order_id, {parse_number_sql('order_amount')} AS order_amount
            FROM {latest_sql('order_header', 'order_id')} x),

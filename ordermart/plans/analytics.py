@@ -14,9 +14,11 @@ from ordermart.operators import (
     baskets,
     current_state,
     customers,
+    gold,
     lifecycle,
     models,
     payments,
+    prices,
     quality,
     sales,
     sketches,
@@ -290,3 +292,31 @@ def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_fulfillment_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     return lifecycle.order_fulfillment_hours(_t(spark, source_dir, "order_header"),
                                              _t(spark, source_dir, "order_status_lookup"))
+
+
+# Prices and restated figures ------------------------------------------------
+
+def order_item_price_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.order_item_price_at_sale(
+        **_tables(spark, source_dir, ["order_item", "order_header", "product"]))
+
+
+def order_amount_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.order_amount_by_item(**_tables(spark, source_dir, ["order_item", "order_header", "product"]))
+
+
+def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prices.product_price_changes(**_tables(spark, source_dir, ["product", "order_item", "order_header"]))
+
+
+def payment_failure_rate_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payments.payment_failure_rate_by_method(
+        **_tables(spark, source_dir, ["payment", "payment_attempt", "payment_method"]))
+
+
+def restated_days_report(spark: SparkSession, source_dir: str, earlier: str, later: str) -> DataFrame:
+    return gold.restated_days(_t(spark, source_dir, "order_header"), earlier, later)
+
+
+def customer_reorder_model(spark: SparkSession, source_dir: str, cutoff: dt.datetime) -> DataFrame:
+    return models.customer_reorder_model(**_tables(spark, source_dir, ["order_header", "order_item"]), cutoff=cutoff)

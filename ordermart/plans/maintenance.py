@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.operators import current_state, quality
+from ordermart.operators import current_state, customers, quality
 from ordermart.operators.graph import checkpoint_folder
 from ordermart.sources.tables import overwrite_table, read_source_table, read_table, table_path
 
@@ -120,3 +120,14 @@ def store_customer_history(spark: SparkSession, source_dir: str, out_root: str |
     overwrite_table(current_state.customer_scd2_history(_t(spark, source_dir, "customer_account")),
                     path, overwrite_schema=True)
     return read_table(spark, path)
+
+
+def store_customer_masters(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write one record per person under ``master/customer``, and the master of every
+    account under ``master/customer_map``; returns the records."""
+    out_root = out_root or _new_root(spark)
+    accounts = _t(spark, source_dir, "customer_account")
+    map_path, path = (table_path(out_root, "master", n) for n in ("customer_map", "customer"))
+    overwrite_table(customers.customer_persons(accounts), map_path, overwrite_schema=True)
+    overwrite_table(customers.customer_masters(accounts, read_table(spark, map_path)), path, overwrite_schema=True)
+    return read_table(spark, path)

@@ -91,12 +91,15 @@ def _lake(spark: SparkSession, lake_root: str, layer: str, name: str, fmt: str)
     return read_table(spark, table_path(lake_root, layer, name), fmt)
 
 
+def _typed_ids(df: DataFrame) -> DataFrame:
+    """Ids that raw files hold as text, as numbers."""
+    return df.withColumns({c: df[c].try_cast("bigint") for c in ("order_item_id", "order_id", "product_id") if c in df.columns})
+
+
 def build_silver(spark: SparkSession, lake_root: str, fmt: str = "parquet") -> DataFrame:
     """Build and store ``silver/order_item_silver`` from bronze and setup."""
     df = silver.order_item_silver(
-        _lake(spark, lake_root, "bronze", "order_item", fmt),
-        _lake(spark, lake_root, "bronze", "order", fmt),
-        _lake(spark, lake_root, "bronze", "product", fmt),
+        *(_typed_ids(_lake(spark, lake_root, "bronze", name, fmt)) for name in ("order_item", "order", "product")),
         _lake(spark, lake_root, "setup", "order_status_lookup", fmt),
         _lake(spark, lake_root, "setup", "order_item_status_lookup", fmt),
         sort=True,

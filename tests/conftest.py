@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "order_header", "order_item", "product", "customer_account", "customer_address",
-    "payment_method", "payment", "order_status_lookup", "order_item_status_lookup",
+    "payment_method", "payment", "payment_attempt", "order_status_lookup", "order_item_status_lookup",
 ]
 
 

@@ -178,6 +178,18 @@ def test_cancellation_model_auc(spark, sf01):
     assert _auc([labels[k] for k in keys], [got[k] for k in keys]) >= 0.70
 
 
+def test_reorder_model_auc(spark, sf01):
+    cutoff = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+    found = {r[0]: r[1] for r in analytics.customer_reorder_model(spark, sf01, cutoff).collect()}
+    labels = dict(duck(sf01).execute(f"""
+        SELECT customer_id, CAST(bool_or(ts >= '2024-10-01' AND ts < TIMESTAMP '2024-10-01' + INTERVAL 90 DAY) AS INTEGER)
+        FROM (SELECT *, {order_instant_sql('order_date')} AS ts FROM {latest_sql('order_header', 'order_id')})
+        WHERE customer_id % 5 = 0 AND ts IS NOT NULL AND {kept_code_sql('status')}
+        GROUP BY 1 HAVING min(ts) < '2024-10-01'""").fetchall())
+    assert found.keys() == labels.keys() and all(0 <= p <= 1 for p in found.values())
+    assert _auc([labels[k] for k in found], list(found.values())) >= 0.75
+
+
 def test_kmeans_segments_cover_customers(spark, sf01):
     df = analytics.customer_segments_kmeans(spark, sf01, as_of="2025-01-01 00:00:00")
     rows = df.collect()
