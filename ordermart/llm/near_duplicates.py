@@ -168,10 +168,13 @@ def _meetings(rest: DataFrame, side: DataFrame, close: float) -> DataFrame:
                     near = estimate_similarity(sketch[left[at]], np.repeat(sketch[hub][None], len(at), 0),
                                                size[left[at]], np.full(len(at), size[hub]))
                     likely = left[at[near >= LOOSE]]
-                    found.append(np.stack([node[likely], np.full(len(likely), node[hub])]))
+                    found.append(np.stack([likely, np.full(len(likely), hub)]))
                     left = np.delete(left, at[near >= close])
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, 1)], ["a", "b"])
+                # As many pairs as keep likely sets connected, however many are alike.
+                low = smallest_linked(len(node), *np.concatenate(found, 1))
+                moved = low != np.arange(len(node))
+                yield pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(node[low[moved]])], ["a", "b"])
 
     return together(rows, "band", "low", "high").mapInArrow(meet, "a bigint, b bigint")
 

@@ -25,6 +25,7 @@ from ordermart.llm import (
     quality_rules,
     repeated_text,
 )
+from ordermart.llm import text_arrays as ta
 
 RNG = random.Random(5)
 WORDS = ["".join(RNG.choice("abcdefgh") for _ in range(RNG.randint(2, 8))) for _ in range(800)]
@@ -292,3 +293,18 @@ import os
     found = licences.scan(files.union(others), "id").collect()
     assert {r.path: r.licence for r in found if r.id < 100} == {p: licence for p, (_, licence) in expected.items()}
     assert not any(r.licence for r in found if r.id >= 100)
+
+
+def test_moderately_similar_sets_meet_in_few_pairs(spark):
+    """Sets that share 60% with each other, all in one band, bring no more pairs than sets."""
+    common = np.arange(300, dtype=np.uint64) * np.uint64(977)
+    rows = []
+    for i in range(400):
+        values = ta.mix(np.concatenate([common, np.arange(100, dtype=np.uint64) + np.uint64(10**6 + 1000 * i)]))
+        rows.append((i, 1, 400, bytearray(near_duplicates.registers(near_duplicates.minima(values)).tobytes())))
+    sets = spark.createDataFrame(rows, "node long, band long, n_shingles long, sketch binary")
+    found = near_duplicates._meetings(sets.select("node", "band"), sets.drop("band"), 0.75).collect()
+    label = {i: i for i in range(400)}
+    for a, b in sorted(found, key=lambda r: r.b):
+        label[a] = min(label[a], label[b])
+    assert len(found) < 400 and sum(label[i] == 0 for i in label) > 390
