@@ -23,6 +23,7 @@ from ordermart.llm.near_duplicates import digest
 from ordermart.operators.graph import stored
 
 COUNTERS = 1 << 16
+POSTINGS_AT_ONCE = 1 << 18
 
 # Lines of more words also carry a parity of 512 bits, as 128 no longer tell them apart.
 LONG_LINE = 150
@@ -53,68 +54,95 @@ def _least_loose(percent: int) -> int:
     return max(1, -(-percent // (100 - percent))) if percent < 100 else 1 << 62
 
 
-def _short_repeats(docs: DataFrame, below: int) -> DataFrame:
-    """(doc_id, line, digest) of lines of fewer than ``below`` distinct words that an earlier line has too."""
+def _new_lines(row: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Where the words of each line start."""
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (number[1:] != number[:-1])
+    return np.flatnonzero(new)
+
+
+def _digests(value: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """One number for the word set of each line, as :func:`digest` gives it."""
+    return ta.mix(np.add.reduceat(ta.mix(value), start)).view(np.int64) if len(start) else np.zeros(0, np.int64)
+
+
+def _bucket(value: np.ndarray) -> np.ndarray:
+    return (value % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _line_facts(docs: DataFrame) -> DataFrame:
+    """(doc_id, line, digest) of every line with words, and (NULL, bucket, lines with such a word)."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, total = ["doc_id", "line", "digest"], np.zeros(COUNTERS, np.int64)
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for block in ta.blocks(batch.column("text")):
-                row, number, value, size = _line_words(block, 1)
-                short = size < below
-                row, number, value = row[short], number[short], value[short]
-                if len(row):
-                    start = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (number[1:] != number[:-1])]))
-                    whole = ta.mix(np.add.reduceat(ta.mix(value), start)).view(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[block.first + row[start]]), pa.array(number[start]), pa.array(whole)],
-                        ["doc_id", "line", "digest"])
-
-    lines = docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, line bigint, digest bigint")
-    first = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")) \
-        .where("n > 1").select("digest", "first")
-    return lines.join(first, "digest").where("doc_id != first.doc_id OR line != first.line") \
-        .select("doc_id", "line", "digest").distinct()
+                row, number, value, _ = _line_words(block, 1)
+                np.add.at(total, _bucket(value), 1)
+                start = _new_lines(row, number)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[block.first + row[start]]), pa.array(number[start]), pa.array(_digests(value, start))], names)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(at), pa.int64()), pa.array(at), pa.array(total[at])], names)
 
+    return docs.mapInArrow(read, "doc_id bigint, line bigint, digest bigint")
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How often words of each hash bucket occur in all texts: a fixed number of counters."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for block in ta.blocks(batch.column(0)):
-                hashes = ta.words(block, fold_case=True).hash
-                total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["bucket", "n"])
 
+def _word_counts(facts: DataFrame) -> np.ndarray:
+    """In how many lines words of each hash bucket occur: a fixed number of counters."""
     counts = np.zeros(COUNTERS, np.int64)
-    for bucket, n in docs.select("text").mapInArrow(count, "bucket bigint, n bigint") \
-            .groupBy("bucket").agg(F.sum("n")).collect():
-        counts[bucket] = n
+    found = facts.where("doc_id IS NULL").groupBy("line").agg(F.sum("digest").alias("n")).toArrow()
+    counts[found.column("line").to_numpy()] = found.column("n").to_numpy()
     return counts
 
 
-def _postings(docs: DataFrame, counts: np.ndarray, percent: int, least_words: int) -> DataFrame:
-    """One row for each rare word of a line: word and position, line, and parity of all its words."""
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
+def _equal_repeats(facts: DataFrame) -> DataFrame:
+    """(doc_id, line, digest) of lines whose very words an earlier line has."""
+    lines = facts.where("doc_id IS NOT NULL")
+    first = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")) \
+        .where("n > 1").select("digest", "first")
+    return lines.join(first, "digest").where("doc_id != first.doc_id OR line != first.line").select("doc_id", "line", "digest")
+
+
+def _prefixes(line: np.ndarray, value: np.ndarray, size: np.ndarray, start: np.ndarray, counts: np.ndarray,
+              percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rare words of each line, of which two matching lines share one, and their places by rarity.
+
+    Words of no other line are left out, as they are never shared.
+    """
+    rarity = counts[_bucket(value)]
+    order = np.lexsort((value, rarity, line))
+    place = np.arange(len(line)) - start[line]
+    keep = (place < size - (percent * size + 99) // 100 + 1) & (rarity[order] > 1)
+    return order[keep], place[keep]
+
+
+def _postings(docs: DataFrame, counts: np.ndarray, percent: int, least_words: int,
+              wanted: np.ndarray | None = None) -> DataFrame:
+    """One row for each rare word of a line: word and position, line, and parity of all its words.
+
+    Of lines with equal words in one block of texts, the earliest stands for all.
+    With ``wanted``, only words of those hash buckets count.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((counts, wanted))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, wanted = shared.value
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for block in ta.blocks(batch.column("text")):
                 row, number, value, size = _line_words(block, least_words)
                 if not len(row):
                     continue
-                first = np.ones(len(row), bool)
-                first[1:] = (row[1:] != row[:-1]) | (number[1:] != number[:-1])
-                start = np.flatnonzero(first)
-                line = np.cumsum(first) - 1
+                start = _new_lines(row, number)
+                length = np.diff(np.append(start, len(row)))
+                line = np.repeat(np.arange(len(start)), length)
+                whole, doc, at = _digests(value, start), ids[block.first + row[start]], number[start]
                 halves = []
                 for half in (0, 1):
                     bit = ((value >> np.uint64(50)) & np.uint64(127)).astype(np.int64) - 64 * half
                     own = np.where((bit >= 0) & (bit < 64), np.uint64(1) << (bit & 63).astype(np.uint64), np.uint64(0))
-                    halves.append(np.bitwise_xor.reduceat(own, start).view(np.int64)[line])
-                whole = ta.mix(np.add.reduceat(ta.mix(value), start)).view(np.int64)[line]
+                    halves.append(np.bitwise_xor.reduceat(own, start).view(np.int64))
                 # The wide parities of long lines, eight numbers each.
                 lengthy = size > LONG_LINE
                 slot = np.cumsum(lengthy[start]) - 1
@@ -123,24 +151,45 @@ def _postings(docs: DataFrame, counts: np.ndarray, percent: int, least_words: in
                 np.bitwise_xor.at(wide, (slot[line[lengthy]], (bit >> np.uint64(6)).astype(np.int64)),
                                   np.uint64(1) << (bit & np.uint64(63)))
                 packed = [w.tobytes() for w in wide]
-                rarity = shared.value[(value % np.uint64(COUNTERS)).astype(np.int64)]
-                order = np.lexsort((value, rarity, line))
-                place = np.arange(len(row)) - start[line]
-                keep = place < size - (percent * size + 99) // 100 + 1
-                chosen = order[keep]
+                chosen, place = _prefixes(line, value, size, start, counts, percent)
+                earliest = np.lexsort((at, doc, whole))
+                stands = np.zeros(len(start), bool)
+                stands[earliest[np.concatenate([[True], whole[earliest[1:]] != whole[earliest[:-1]]])]] = True
+                keep = stands[line[chosen]]
+                if wanted is not None:
+                    keep &= wanted[_bucket(value[chosen])]
+                chosen, place = chosen[keep], place[keep]
+                own = line[chosen]
                 word = (value[chosen] >> np.uint64(32) << np.uint64(32)).view(np.int64)
-                facts = np.minimum(size[keep], 65535) << 16 | np.minimum(place[keep], 65535)
+                facts = np.minimum(size[chosen], 65535) << 16 | np.minimum(place, 65535)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(word | facts), pa.array(ids[block.first + row[keep]]), pa.array(number[keep]),
-                     pa.array(whole[keep]), pa.array(halves[0][keep]), pa.array(halves[1][keep]),
+                    [pa.array(word | facts), pa.array(doc[own]), pa.array(at[own]),
+                     pa.array(whole[own]), pa.array(halves[0][own]), pa.array(halves[1][own]),
                      pa.array([packed[k] if more else None for k, more in
-                               zip(slot[line[keep]].tolist(), lengthy[keep].tolist())], pa.binary())],
+                               zip(slot[own].tolist(), lengthy[chosen].tolist())], pa.binary())],
                     ["word", "doc_id", "line", "words", "low", "high", "wide"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.mapInArrow(
         post, "word bigint, doc_id bigint, line bigint, words bigint, low bigint, high bigint, wide binary")
 
 
+def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by word, some hundred thousand at once, never parting those of one word."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+        if sum(b.num_rows for b in held) >= POSTINGS_AT_ONCE:
+            table = pa.Table.from_batches(held)
+            name = table.column("word").to_numpy() >> 32
+            last = int(np.searchsorted(name, name[-1]))
+            if last:
+                yield table.slice(0, last)
+            held = table.slice(last).combine_chunks().to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _closest(pairs: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``most`` pairs for each later line, closest first, and which lines have more.
 
@@ -170,62 +219,60 @@ def _candidates(postings: DataFrame, percent: int, most: int) -> DataFrame:
     names = ["doc_id", "line", "earlier_id", "earlier_line", "excess", "more"]
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        word, doc, line, words, low, high = (
-            table.column(c).to_numpy() for c in ("word", "doc_id", "line", "words", "low", "high"))
-        low, high = low.view(np.uint64), high.view(np.uint64)
-        column = table.column("wide")
-        lengthy = column.is_valid().to_numpy()
-        slot = np.cumsum(lengthy) - 1
-        wide = np.frombuffer(b"".join(column.drop_null().to_pylist()), np.uint64).reshape(-1, 8)
-        # Of lines with equal words, the first stands for all; the others match it.
-        order = np.lexsort((line, doc, words, word >> 32))
-        new = np.ones(len(order), bool)
-        new[1:] = (words[order[1:]] != words[order[:-1]]) | (word[order[1:]] >> 32 != word[order[:-1]] >> 32)
-        first = order[new][np.cumsum(new) - 1][~new]
-        copy, order = order[~new], order[new]
-        sure = np.full(len(copy), -1000)
-        found = [np.stack([doc[copy], line[copy], doc[first], line[first], sure, 0 * sure], 1)]
-        found[0] = found[0][(doc[copy] != doc[first]) | (line[copy] != line[first])]
-        order = order[np.lexsort((line[order], doc[order], word[order] >> 32))]
-        word, doc, line, low, high, lengthy, slot = (
-            x[order] for x in (word, doc, line, low, high, lengthy, slot))
-        size, place, name = word >> 16 & 65535, word & 65535, word >> 32
-        end, waiting = np.searchsorted(name, name, side="right"), 0
-        at, step = np.arange(len(name)), 1
-        while True:
-            at = at[at + step < end[at]]
-            if not len(at):
-                break
-            i, j = at, at + step
-            step += 1
-            x, y = size[i], size[j]
-            need = (percent * (x + y) + 99 + percent) // (100 + percent)
-            # Sizes and positions of very long lines are cut off at 65535: no filter there.
-            fits = (np.minimum(x - place[i], y - place[j]) >= need) \
-                & (100 * np.minimum(x, y) >= percent * np.maximum(x, y))
-            fits |= (x == 65535) | (y == 65535)
-            fits &= x + y > 2 * need  # the words do differ
-            i, j, room = i[fits], j[fits], (x + y - 2 * need)[fits]
-            apart = np.bitwise_count(low[i] ^ low[j]).astype(np.int64) + np.bitwise_count(high[i] ^ high[j])
-            both = np.flatnonzero(lengthy[i] & lengthy[j] & (apart <= room))
-            apart[both] = np.maximum(apart[both], np.bitwise_count(wide[slot[i[both]]] ^ wide[slot[j[both]]]).sum(1))
-            fits = (apart <= room) | (size[i] == 65535) | (size[j] == 65535)
-            fits &= (doc[i] != doc[j]) | (line[i] != line[j])
-            i, j = i[fits], j[fits]
-            if len(i):
-                found.append(np.stack([doc[j], line[j], doc[i], line[i], np.where(room < 8, apart + 1, 10 * apart - 6 * room)[fits], np.zeros(len(i), np.int64)], 1))
-                waiting += len(i)
-                if waiting > 1_000_000:
-                    found, waiting = [_closest(np.concatenate(found), most)], 0
-        pairs = _closest(np.concatenate(found), most)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, k]) for k in range(6)], names)
+        for table in _whole_words(batches):
+            pairs = _meet(table, percent, most)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, k]) for k in range(6)], names)
 
     word = F.expr("shiftright(word, 32)")
-    return postings.repartition(word).mapInArrow(meet, ", ".join(f"{n} bigint" for n in names))
+    return postings.repartition(word).sortWithinPartitions("word").mapInArrow(meet, ", ".join(f"{n} bigint" for n in names))
+
+
+def _meet(table: pa.Table, percent: int, most: int) -> np.ndarray:
+    """The closest pairs of lines that share a word, as :func:`_closest` gives them."""
+    word, doc, line, words, low, high = (
+        table.column(c).to_numpy() for c in ("word", "doc_id", "line", "words", "low", "high"))
+    low, high = low.view(np.uint64), high.view(np.uint64)
+    column = table.column("wide")
+    lengthy = column.is_valid().to_numpy()
+    slot = np.cumsum(lengthy) - 1
+    wide = np.frombuffer(b"".join(column.drop_null().to_pylist()), np.uint64).reshape(-1, 8)
+    # Of lines with equal words, the earliest stands for all.
+    order = np.lexsort((line, doc, words, word >> 32))
+    new = np.ones(len(order), bool)
+    new[1:] = (words[order[1:]] != words[order[:-1]]) | (word[order[1:]] >> 32 != word[order[:-1]] >> 32)
+    order, found = order[new], [np.zeros((0, 6), np.int64)]
+    order = order[np.lexsort((line[order], doc[order], word[order] >> 32))]
+    word, doc, line, low, high, lengthy, slot = (
+        x[order] for x in (word, doc, line, low, high, lengthy, slot))
+    size, place, name = word >> 16 & 65535, word & 65535, word >> 32
+    end, waiting = np.searchsorted(name, name, side="right"), 0
+    at, step = np.arange(len(name)), 1
+    while True:
+        at = at[at + step < end[at]]
+        if not len(at):
+            break
+        i, j = at, at + step
+        step += 1
+        x, y = size[i], size[j]
+        need = (percent * (x + y) + 99 + percent) // (100 + percent)
+        # Sizes and positions of very long lines are cut off at 65535: no filter there.
+        fits = (np.minimum(x - place[i], y - place[j]) >= need) \
+            & (100 * np.minimum(x, y) >= percent * np.maximum(x, y))
+        fits |= (x == 65535) | (y == 65535)
+        fits &= x + y > 2 * need  # the words do differ
+        i, j, room = i[fits], j[fits], (x + y - 2 * need)[fits]
+        apart = np.bitwise_count(low[i] ^ low[j]).astype(np.int64) + np.bitwise_count(high[i] ^ high[j])
+        both = np.flatnonzero(lengthy[i] & lengthy[j] & (apart <= room))
+        apart[both] = np.maximum(apart[both], np.bitwise_count(wide[slot[i[both]]] ^ wide[slot[j[both]]]).sum(1))
+        fits = (apart <= room) | (size[i] == 65535) | (size[j] == 65535)
+        fits &= (doc[i] != doc[j]) | (line[i] != line[j])
+        i, j = i[fits], j[fits]
+        if len(i):
+            found.append(np.stack([doc[j], line[j], doc[i], line[i], np.where(room < 8, apart + 1, 10 * apart - 6 * room)[fits], np.zeros(len(i), np.int64)], 1))
+            waiting += len(i)
+            if waiting > 1_000_000:
+                found, waiting = [_closest(np.concatenate(found), most)], 0
+    return _closest(np.concatenate(found), most)
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -240,7 +287,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    counts, least_words = word_counts(docs), _least_loose(percent)
+    facts = stored(_line_facts(docs))
+    counts, least_words = _word_counts(facts), _least_loose(percent)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -269,14 +317,19 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                 [*(batch.column(c) for c in ("doc_id", "line", "digest", "more")), pa.array(match, pa.bool_())],
                 ["doc_id", "line", "digest", "more", "match"])
 
-    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(held >> 32))], ["name"])
-
-    postings, most, found = _postings(docs, counts, percent, least_words), 2, None
+            held = [np.frombuffer(w, np.uint64) for w in batch.column(0).to_pylist()]
+            if held:
+                length = np.array([len(w) for w in held])
+                line, start = np.repeat(np.arange(len(held)), length), np.cumsum(length) - length
+                value = np.concatenate(held)
+                chosen, _ = _prefixes(line, value, length[line], start, counts, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(_bucket(value[chosen])))], ["bucket"])
+
+    found, most, wanted = _equal_repeats(facts), 4, None
     while True:
-        pairs = stored(_candidates(postings, percent, most)
+        pairs = stored(_candidates(_postings(docs, counts, percent, least_words, wanted), percent, most)
                        .groupBy("doc_id", "line", "earlier_id", "earlier_line").agg(F.max("more").alias("more")))
         lines = pairs.select("doc_id", "line").union(pairs.select("earlier_id", "earlier_line")).distinct() \
             .groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
@@ -288,17 +341,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             verify, "doc_id bigint, line bigint, digest bigint, more bigint, match boolean")
         judged = stored(judged.groupBy("doc_id", "line", "digest").agg(
             F.max("match").alias("match"), F.max("more").alias("more")))
-        matched = judged.where("match").select("doc_id", "line", "digest")
-        found = matched if found is None else found.union(matched).distinct()
+        found = found.union(judged.where("match").select("doc_id", "line", "digest"))
         # A line whose closest candidates all fail, and which has more, needs them
-        # too: look again at the words of such lines only.
+        # too: look again at the rare words of such lines only.
         left = judged.where("NOT match AND more > 0").select("doc_id", "line", "digest")
-        if left.isEmpty():
-            return found.union(_short_repeats(docs, least_words))
-        wanted = stored(sets.join(left, ["doc_id", "line", "digest"]).select("words")
-                        .mapInArrow(names, "name bigint").distinct())
-        postings = _postings(docs, counts, percent, least_words).withColumn("name", F.expr("shiftright(word, 32)")) \
-            .join(wanted, "name", "left_semi").drop("name")
+        buckets = sets.join(left, ["doc_id", "line", "digest"]).select("words") \
+            .mapInArrow(rare_words, "bucket bigint").distinct().toArrow().column("bucket").to_numpy()
+        if not len(buckets):
+            return found.distinct()
+        wanted = np.zeros(COUNTERS, bool)
+        wanted[buckets] = True
         most *= 16
 
 
