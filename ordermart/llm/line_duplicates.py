@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import text_arrays as ta
 from ordermart.llm.near_duplicates import digest
-from ordermart.operators.graph import stored
+from ordermart.operators.graph import stored, written
 
 COUNTERS = 1 << 16
 POSTINGS_AT_ONCE = 1 << 18
+_HALF = np.int64(0xFFFFFFFF)
 
 # Lines of more words also carry a parity of 512 bits, as 128 no longer tell them apart.
 LONG_LINE = 150
@@ -119,7 +120,7 @@ def _prefixes(line: np.ndarray, value: np.ndarray, size: np.ndarray, start: np.n
 
 def _postings(docs: DataFrame, counts: np.ndarray, percent: int, least_words: int,
               wanted: np.ndarray | None = None) -> DataFrame:
-    """One row for each rare word of a line: word and position, line, and parity of all its words.
+    """One row for each rare word of a line: word and position, line and half its digest, and parity of all its words.
 
     Of lines with equal words in one block of texts, the earliest stands for all.
     With ``wanted``, only words of those hash buckets count.
@@ -163,14 +164,14 @@ def _postings(docs: DataFrame, counts: np.ndarray, percent: int, least_words: in
                 word = (value[chosen] >> np.uint64(32) << np.uint64(32)).view(np.int64)
                 facts = np.minimum(size[chosen], 65535) << 16 | np.minimum(place, 65535)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(word | facts), pa.array(doc[own]), pa.array(at[own]),
-                     pa.array(whole[own]), pa.array(halves[0][own]), pa.array(halves[1][own]),
+                    [pa.array(word | facts), pa.array(doc[own]), pa.array((at << 32 | whole & _HALF)[own]),
+                     pa.array(halves[0][own]), pa.array(halves[1][own]),
                      pa.array([packed[k] if more else None for k, more in
                                zip(slot[own].tolist(), lengthy[chosen].tolist())], pa.binary())],
-                    ["word", "doc_id", "line", "words", "low", "high", "wide"])
+                    ["word", "doc_id", "line", "low", "high", "wide"])
 
     return docs.mapInArrow(
-        post, "word bigint, doc_id bigint, line bigint, words bigint, low bigint, high bigint, wide binary")
+        post, "word bigint, doc_id bigint, line bigint, low bigint, high bigint, wide binary")
 
 
 def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -229,17 +230,18 @@ def _candidates(postings: DataFrame, percent: int, most: int) -> DataFrame:
 
 def _meet(table: pa.Table, percent: int, most: int) -> np.ndarray:
     """The closest pairs of lines that share a word, as :func:`_closest` gives them."""
-    word, doc, line, words, low, high = (
-        table.column(c).to_numpy() for c in ("word", "doc_id", "line", "words", "low", "high"))
+    word, doc, line, low, high = (table.column(c).to_numpy() for c in ("word", "doc_id", "line", "low", "high"))
+    line, words = line >> 32, line & _HALF
     low, high = low.view(np.uint64), high.view(np.uint64)
     column = table.column("wide")
     lengthy = column.is_valid().to_numpy()
     slot = np.cumsum(lengthy) - 1
     wide = np.frombuffer(b"".join(column.drop_null().to_pylist()), np.uint64).reshape(-1, 8)
     # Of lines with equal words, the earliest stands for all.
-    order = np.lexsort((line, doc, words, word >> 32))
+    same = (high, low, words, word >> 32)
+    order = np.lexsort((line, doc, *same))
     new = np.ones(len(order), bool)
-    new[1:] = (words[order[1:]] != words[order[:-1]]) | (word[order[1:]] >> 32 != word[order[:-1]] >> 32)
+    new[1:] = np.any([x[order[1:]] != x[order[:-1]] for x in same], 0)
     order, found = order[new], [np.zeros((0, 6), np.int64)]
     order = order[np.lexsort((line[order], doc[order], word[order] >> 32))]
     word, doc, line, low, high, lengthy, slot = (
@@ -331,8 +333,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     while True:
         pairs = stored(_candidates(_postings(docs, counts, percent, least_words, wanted), percent, most)
                        .groupBy("doc_id", "line", "earlier_id", "earlier_line").agg(F.max("more").alias("more")))
-        lines = pairs.select("doc_id", "line").union(pairs.select("earlier_id", "earlier_line")).distinct() \
-            .groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
+        # Read back as a table, whose size Spark knows: while it is small, no text has to move.
+        lines = written(pairs.select("doc_id", "line").union(pairs.select("earlier_id", "earlier_line")).distinct()
+                        .groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
         sets = stored(docs.join(lines, "doc_id").mapInArrow(
             read, "doc_id bigint, line bigint, digest bigint, words binary").dropDuplicates(["doc_id", "line", "digest"]))
         earlier = sets.select(F.col("doc_id").alias("earlier_id"), F.col("line").alias("earlier_line"),
