@@ -9,6 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def together(df: DataFrame, *keys: str) -> DataFrame:
     """Rows of equal keys next to each other in one partition, for :func:`grouped`."""
     return df.repartition(*keys).sortWithinPartitions(*keys)

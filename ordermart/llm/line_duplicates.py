@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm import text_arrays as ta
+from ordermart.llm.groups import unused
 from ordermart.llm.near_duplicates import digest
 from ordermart.operators.graph import stored, written
 
@@ -329,7 +330,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                 chosen, _ = _prefixes(line, value, length[line], start, counts, percent)
                 yield pa.RecordBatch.from_arrays([pa.array(np.unique(_bucket(value[chosen])))], ["bucket"])
 
-    found, most, wanted = _equal_repeats(facts), 4, None
+    found, most, wanted = _equal_repeats(facts), 64, None
     while True:
         pairs = stored(_candidates(_postings(docs, counts, percent, least_words, wanted), percent, most)
                        .groupBy("doc_id", "line", "earlier_id", "earlier_line").agg(F.max("more").alias("more")))
@@ -362,15 +363,15 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Rows and other columns stay; a text of which every line repeats is empty.
     """
-    columns, kind = docs.columns, docs.schema
-    gone = repeated_lines(docs, percent).groupBy("doc_id").agg(
-        F.collect_list(F.struct("line", "digest")).alias("_gone"))
+    columns, kind, name = docs.columns, docs.schema, unused(docs, "gone")
+    gone = written(repeated_lines(docs, percent).groupBy("doc_id").agg(
+        F.collect_list(F.struct("line", "digest")).alias(name)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = columns.index("text")
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            for i, gone in enumerate(batch.column("_gone").to_pylist()):
+            for i, gone in enumerate(batch.column(name).to_pylist()):
                 if gone:
                     lines = texts[i].split("\n")
                     out = set()
@@ -384,4 +385,4 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             arrays[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(arrays, columns)
 
-    return docs.join(gone, "doc_id", "left").select(*columns, "_gone").mapInArrow(cut, kind)
+    return docs.join(gone, "doc_id", "left").select(*columns, name).mapInArrow(cut, kind)

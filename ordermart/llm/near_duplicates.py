@@ -16,10 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermart.llm import text_arrays as ta
-from ordermart.llm.groups import grouped, smallest_linked, together
-from ordermart.operators.graph import connected_components, stored
+from ordermart.llm.groups import grouped, smallest_linked, together, unused
+from ordermart.operators.graph import connected_components, stored, written
 
 BANDS, WIDTH = 20, 6
 REGISTERS = BANDS * WIDTH
@@ -261,6 +262,35 @@ def _exact_edges(sets: DataFrame, percent: int) -> DataFrame:
     return edges.union(_compare(asked.select(rows.columns).union(others.select(rows.columns)), percent))
 
 
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of :func:`near_duplicates`, that of the smallest id.
+
+    Rows that share an id are told apart by their texts: different shingle sets
+    all stay, and of rows equal in id and set one does.  Rows without words or
+    without id all stay.
+    """
+    groups = near_duplicates(docs, size, percent).where("n_shingles > 0 AND doc_id IS NOT NULL")
+    found = written(groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.every("kept").alias("kept"))
+                    .where("rows > 1 OR NOT kept"))
+    several = found.where("rows > 1").select("doc_id")
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]") & F.col("doc_id").isNotNull(), F.lit(False))
+    once = docs.where(worded).join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    columns, name = docs.columns, unused(docs, "set_digest")
+
+    def add_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in ta.blocks(batch.column("text")):
+                sets = shingle_sets(block, size)
+                rows = batch.slice(block.first, len(sets))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array([digest(s) for s in sets], pa.int64())], [*columns, name])
+
+    schema = T.StructType([*docs.schema.fields, T.StructField(name, T.LongType())])
+    repeated = docs.where(worded).join(several, "doc_id", "left_semi").select(docs.columns).mapInArrow(add_digest, schema)
+    kept = groups.join(several, "doc_id", "left_semi").where("kept").select("doc_id", F.col("set_digest").alias(name)).distinct()
+    return docs.where(~worded).union(once).union(repeated.join(kept, ["doc_id", name], "left_semi").dropDuplicates(["doc_id", name]).select(docs.columns))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates each document belongs to.
 

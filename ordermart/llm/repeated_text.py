@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm import text_arrays as ta
-from ordermart.llm.groups import grouped, together
+from ordermart.llm.groups import grouped, together, unused
 from ordermart.operators.graph import stored, written
 
 SEED_BYTES = 16
@@ -419,16 +419,16 @@ def remove_repeats(docs: DataFrame, length: int = 400, words: int | None = None)
     Every copy goes, the first included.  A character of which a cut leaves only
     some bytes goes too.  Other columns and the number of rows stay.
     """
-    columns = docs.columns
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    columns, own, left = docs.columns, unused(docs, "text_key"), unused(docs, "text_left")
+    keyed = docs.withColumn(own, F.xxhash64("doc_id", "text"))
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rest = [without_spans(t.as_py(), s).decode("utf-8", "ignore")
                     for t, s in zip(batch.column("text"), batch.column("spans").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(rest, pa.string())], ["_key", "_rest"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(rest, pa.string())], [own, left])
 
-    source = keyed.where("text IS NOT NULL").select(F.col("_key").alias("key"), "text")
+    source = keyed.where("text IS NOT NULL").select(F.col(own).alias("key"), "text")
     spans = repeated_spans(source, length) if words is None else repeated_passages(source, words, length)
-    rest = spans.mapInArrow(shorten, "_key bigint, _rest string")
-    return keyed.join(rest, "_key", "left").withColumn("text", F.coalesce("_rest", "text")).select(columns)
+    rest = spans.mapInArrow(shorten, f"{own} bigint, {left} string")
+    return keyed.join(rest, own, "left").withColumn("text", F.coalesce(left, "text")).select(columns)
