@@ -30,17 +30,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles.
-
-    The document with the smallest id stays.  Of rows with equal id and word
-    sequence set, one stays; documents without words all stay.
-    """
-    groups = near_duplicates.near_duplicates(docs)
-    gone = groups.where("NOT kept").select("doc_id").distinct()
-    repeated = groups.where("kept AND n_shingles > 0 AND doc_id IS NOT NULL") \
-        .groupBy("doc_id").agg(F.count("*").alias("copies")).where("copies > 1").select("doc_id")
-    alone = docs.join(gone.union(repeated), "doc_id", "left_anti")
-    return alone.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    """One document of each group that shares 80% of its five-word shingles."""
+    return near_duplicates.keep_one_of_each(docs)
 
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
