@@ -94,8 +94,8 @@ def near_vectors(table: DataFrame, least: float = 0.9, trees: int = 10, leaf_row
     Returns one row per input row: vec_id, n_links (other rows with cosine
     ``least`` or more), component_id (smallest vec_id reachable over links, itself
     included) and kept (vec_id = component_id).  A vector that is null or zero,
-    holds a null or non-finite component, has no id, or has another length than
-    most links with nothing.  Equal vectors are compared once and all count.
+    holds a null or non-finite component, or has no id links with nothing.
+    Vectors are compared with those of their own length.  Equal vectors are compared once and all count.
     The cuts come from at most ``max_sample`` vectors, those with the smallest
     hashes; every vector is indexed.
     """
@@ -104,11 +104,19 @@ def near_vectors(table: DataFrame, least: float = 0.9, trees: int = 10, leaf_row
     sound = "embedding IS NOT NULL AND vec_id IS NOT NULL AND size(embedding) > 0 AND forall(embedding, " \
             "x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')) AND exists(embedding, x -> x != 0)"
     rows = table.select("vec_id", F.when(F.expr(sound), F.xxhash64("embedding")).alias("node"), "embedding")
-    length = rows.where("node IS NOT NULL").groupBy(F.size("embedding").alias("n")).count() \
-        .orderBy(F.desc("count"), "n").first()
-    size = length[0] if length else 0
-    rows = rows.withColumn("node", F.when(F.size("embedding") == size, F.col("node")))
-    nodes = rows.where("node IS NOT NULL").groupBy("node").agg(
+    compared = rows.where("node IS NOT NULL")
+    found = rows.where("node IS NULL").select(
+        "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
+    # One row per length, of which there are as many as embedding models.
+    for size, in compared.select(F.size("embedding")).distinct().collect():
+        found = found.union(_of_one_length(
+            compared.where(F.size("embedding") == size), number, least, trees, leaf_rows, spill, max_sample))
+    return found.withColumn("kept", F.expr("vec_id <=> component_id"))
+
+
+def _of_one_length(rows: DataFrame, number: type, least: float, trees: int, leaf_rows: int, spill: float,
+                   max_sample: int) -> DataFrame:
+    nodes = rows.groupBy("node").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.first("embedding").alias("embedding"))
     nodes = stored(nodes)
     total = nodes.count()
@@ -116,7 +124,7 @@ def near_vectors(table: DataFrame, least: float = 0.9, trees: int = 10, leaf_row
     # Leaves of the sample keep a few rows, so that medians mean something.
     depth = max(0, int(np.ceil(np.log2(max(min(total / leaf_rows, len(sample) / 16), 1)))))
     forest = [grow_tree(_unit(sample), depth, seed) for seed in range(trees)] if total else []
-    shared = table.sparkSession.sparkContext.broadcast(forest)
+    shared = rows.sparkSession.sparkContext.broadcast(forest)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,6 +178,4 @@ def near_vectors(table: DataFrame, least: float = 0.9, trees: int = 10, leaf_row
         .join(groups.join(smallest, "component").select("node", "component_id"), "node", "left") \
         .select("node", F.expr("coalesce(links, 0L) + copies - 1").alias("n_links"),
                 F.coalesce("component_id", "first_id").alias("component_id"))
-    return rows.select("vec_id", "node").join(facts, "node", "left").select(
-        "vec_id", F.expr("coalesce(n_links, 0L)").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id")).withColumn("kept", F.expr("vec_id <=> component_id"))
+    return rows.select("vec_id", "node").join(facts, "node").select("vec_id", "n_links", "component_id")

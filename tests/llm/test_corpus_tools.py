@@ -308,3 +308,10 @@ def test_moderately_similar_sets_meet_in_few_pairs(spark):
     for a, b in sorted(found, key=lambda r: r.b):
         label[a] = min(label[a], label[b])
     assert len(found) < 400 and sum(label[i] == 0 for i in label) > 390
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [0.0, 2.0, 0.1]), (4, [1.0, 1.0]), (5, [2.0, 2.0]), (6, None), (7, [0.0])]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found.collect()} == {
+        1: (0, 1, True), 2: (1, 2, True), 3: (1, 2, False), 4: (1, 4, True), 5: (1, 4, False), 6: (0, 6, True), 7: (0, 7, True)}
