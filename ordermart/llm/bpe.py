@@ -14,7 +14,7 @@ import hashlib
 import heapq
 import json
 import re
-import unicodedata
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 LONG_WORD = 48
-REMEMBERED = 250_000
+REMEMBERED = 125_000
 TEXTS_AT_ONCE = 500
 
 _NO_PAIR = np.int64(1 << 62)
@@ -71,8 +71,13 @@ class WordBpe:
         letters = _byte_characters()
         self.inner = np.array([vocab[c] for c in letters], np.int64)
         self.final = np.array([vocab[c + end] for c in letters], np.int64)
+        # Codes of every pair of bytes: inside a word, and at its end.
+        self.inner_codes = self._codes(self.inner[:, None], self.inner)
+        self.final_codes = self._codes(self.inner[:, None], self.final)
         self.byte_of = {c: b for b, c in enumerate(letters)}
         self.western_words = regex.compile(r"\n|" + split["pattern"]["Regex"]).findall
+        # Whether the pattern takes a run of letters as one word.
+        self.letters_whole = self.western_words(string.ascii_lowercase) == [string.ascii_lowercase]
         self.other = Tokenizer.from_str(definition)
         self.find_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") \
             if self.special else None
@@ -83,9 +88,9 @@ class WordBpe:
         at = np.searchsorted(self.pairs, wanted)
         return np.where((right >= 0) & (self.pairs[at] == wanted), self.codes[at], _NO_PAIR)
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """Ids of each word of the split pattern, given as UTF-8."""
-        out: list[list[int]] = [[]] * len(words)
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word of the split pattern, given as UTF-8; four bytes an id, lowest first."""
+        out = [b""] * len(words)
         lengths = np.array([len(w) for w in words], np.int64)
         order = np.argsort(lengths, kind="stable")
         short = int((lengths <= LONG_WORD).sum())
@@ -98,14 +103,19 @@ class WordBpe:
             ids = np.where(np.arange(width) <= last[:, None], self.inner[raw], -1)
             ids[row, last] = self.final[raw[row, last]]
             ranks = np.full(ids.shape, _NO_PAIR)
-            ranks[:, :-1] = self._codes(ids[:, :-1], ids[:, 1:])
+            ranks[:, :-1] = np.where(np.arange(1, width) < last[:, None], self.inner_codes[raw[:, :-1], raw[:, 1:]], _NO_PAIR)
+            pair = np.flatnonzero(last)
+            ranks[pair, last[pair] - 1] = self.final_codes[raw[pair, last[pair] - 1], raw[pair, last[pair]]]
             while True:
                 at = ranks.argmin(1)
                 best = ranks[np.arange(len(row)), at]
                 going = best < _NO_PAIR
                 if not going.all():
-                    for i, parts in zip(row[~going].tolist(), ids[~going].tolist()):
-                        out[chosen[i]] = parts[: parts.index(-1)]
+                    done = ids[~going]
+                    parts = done >= 0
+                    packed, end = done[parts].astype("<u4").tobytes(), (4 * np.cumsum(parts.sum(1))).tolist()
+                    for i, a, b in zip(chosen[row[~going]].tolist(), [0, *end], end):
+                        out[i] = packed[a:b]
                     row, ids, ranks, at, best = (x[going] for x in (row, ids, ranks, at, best))
                 if not len(row):
                     break
@@ -122,7 +132,7 @@ class WordBpe:
             out[i] = self._encode_long(words[i])
         return out
 
-    def _encode_long(self, word: bytes) -> list[int]:
+    def _encode_long(self, word: bytes) -> bytes:
         raw = np.frombuffer(word, np.uint8)
         ids = self.inner[raw].tolist()
         ids[-1] = int(self.final[raw[-1]])
@@ -149,24 +159,29 @@ class WordBpe:
                 before[after[at]] = at
             offer(before[at])
             offer(at)
-        return [i for i in ids if i >= 0]
+        return np.array([i for i in ids if i >= 0], "<u4").tobytes()
 
     def split_chunks(self, chunks: list[str]) -> list[list[bytes]]:
         """The words of pieces of text that have no white space or special token inside."""
-        western = [c if _WESTERN(c) else "" for c in chunks]
         words: list[list[bytes]] = []
-        found: list[bytes] = []
-        for word in self.western_words("\n".join([*western, ""]).lower()):
+        western = []
+        for i, chunk in enumerate(chunks):
+            found: list[bytes] = []
+            words.append(found)
+            if self.letters_whole and chunk.isascii() and chunk.isalpha():
+                found.append(chunk.lower().encode())
+            elif _WESTERN(chunk):
+                western.append(i)
+            else:
+                plain = self.other.normalizer.normalize_str(chunk)
+                found += [bytes(map(self.byte_of.__getitem__, w))
+                          for w, _ in self.other.pre_tokenizer.pre_tokenize_str(plain)]
+        at = iter(western)
+        for word in self.western_words("\n".join(["", *[chunks[i] for i in western]]).lower()):
             if word == "\n":
-                words.append(found)
-                found = []
+                found = words[next(at)]
             else:
                 found.append(word.encode())
-        for i, chunk in enumerate(chunks):
-            if not western[i]:
-                plain = self.other.normalizer.normalize_str(chunk)
-                words[i] = [bytes(map(self.byte_of.__getitem__, w))
-                            for w, _ in self.other.pre_tokenizer.pre_tokenize_str(plain)]
         return words
 
     def chunks(self, text: str) -> list[str]:
@@ -183,26 +198,33 @@ class WordBpe:
 
 
 class Encoder:
-    """What ``make`` returns for the ids of each chunk of text, for many texts at once."""
+    """What ``make`` returns for the ids of each chunk of text, for many texts at once.
+
+    Ids come as :meth:`WordBpe.encode_words` gives them.  Beyond ``limit`` chunks
+    a new memory is begun, and chunks still in use are taken over from the last.
+    """
 
-    def __init__(self, bpe: WordBpe, make: Callable[[list[int]], object], limit: int = REMEMBERED):
+    def __init__(self, bpe: WordBpe, make: Callable[[bytes], object], limit: int = REMEMBERED):
         self.bpe, self.make, self.limit = bpe, make, limit
         self.known: dict[str, object] = {}
+        self.before: dict[str, object] = {}
 
     def __call__(self, texts: list[str]) -> list[list[object]]:
         bpe, cut = self.bpe, [self.bpe.chunks(t) for t in texts]
         needed = set().union(*cut)
-        new = needed - self.known.keys()
+        new = needed.difference(self.known)
         if len(self.known) + len(new) > self.limit:
-            self.known, new = {}, needed
-        for chunk in new & bpe.special.keys():
-            self.known[chunk] = self.make([bpe.special[chunk]])
-        new = list(new - bpe.special.keys())
+            self.known, self.before, new = {}, self.known, needed
+        for chunk in new.intersection(self.before):
+            self.known[chunk] = self.before[chunk]
+        for chunk in new.intersection(bpe.special):
+            self.known[chunk] = self.make(np.array([bpe.special[chunk]], "<u4").tobytes())
+        new = list(new.difference(self.known))
         words = bpe.split_chunks(new)
         distinct = list(set().union(*words))
         ids = dict(zip(distinct, bpe.encode_words(distinct)))
         for chunk, parts in zip(new, words):
-            self.known[chunk] = self.make(ids[parts[0]] if len(parts) == 1 else [i for w in parts for i in ids[w]])
+            self.known[chunk] = self.make(ids[parts[0]] if len(parts) == 1 else b"".join([ids[w] for w in parts]))
         return [list(map(self.known.__getitem__, c)) for c in cut]
 
 
@@ -215,7 +237,7 @@ def read_definition(path: str) -> str:
 _loaded: dict[int, WordBpe] = {}
 
 
-def encoder(definition: str, make: Callable[[WordBpe, list[int]], object]) -> Encoder:
+def encoder(definition: str, make: Callable[[WordBpe, bytes], object]) -> Encoder:
     """A task's encoder; the worker keeps the vocabulary, not the words, which need memory."""
     key = hash(definition)
     if key not in _loaded:
@@ -224,7 +246,8 @@ def encoder(definition: str, make: Callable[[WordBpe, list[int]], object]) -> En
     return Encoder(bpe, lambda ids: make(bpe, ids))
 
 
-def _written(bpe: WordBpe, ids: list[int]) -> tuple[int, str, str]:
+def _written(bpe: WordBpe, packed: bytes) -> tuple[int, str, str]:
+    ids = np.frombuffer(packed, "<u4").tolist()
     return len(ids), " ".join(map(str, ids)), bpe.decode(ids)
 
 

@@ -61,8 +61,8 @@ def pack(lengths: np.ndarray, capacity: int = 4096, linear: float = 1.0,
     return np.concatenate([*pieces, np.array(placed, np.int64).reshape(-1, 5)])
 
 
-def _as_bytes(bpe: WordBpe, ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+def _as_bytes(bpe: WordBpe, ids: bytes) -> bytes:
+    return ids
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_token: int = 2, capacity: int = 4096,
