@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``, shared storage on a cluster).
@@ -23,10 +27,29 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query started here as soon as it ends.
+
+    Otherwise they fill the executors' disks until the driver's garbage
+    collector finds them unused.  Only for queries whose result is written out.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write an intermediate result to the checkpoint folder and cut its lineage."""
     checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+    with shuffles_deleted(df.sparkSession):
+        return df.select("*").checkpoint()  # the setting counts for new queries only
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -35,7 +58,8 @@ def written(df: DataFrame) -> DataFrame:
     The table stays there; clear the checkpoint folder as its other contents.
     """
     path = f"{checkpoint_folder(df.sparkSession)}/written-{uuid.uuid4()}"
-    df.write.parquet(path)
+    with shuffles_deleted(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
