@@ -1,5 +1,5 @@
 """Order lifecycle from the source's versioned order rows: how orders move
-between statuses and how long fulfilment takes.
+between statuses, how long fulfilment takes, and how many orders wait each day.
 
 Each order's versions are ordered by updated_at inside a window partitioned by
 order_id; an order has few versions, so every window group is small.  Copies
@@ -16,12 +16,16 @@ from ordermart.functions.parsing import (
     order_instant_sql,
     status_code,
     status_code_sql,
+    utc_date,
     utc_month_text,
 )
 
 # percentile_approx accuracy: rank error at most 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
+# Status codes of orders that wait: Received and On hold.
+OPEN_CODES = (1, 4)
+
 
 def labeled_versions(order_header: DataFrame, order_status_lookup: DataFrame) -> DataFrame:
     """One row per order version with its status label ('unknown' when the
@@ -84,6 +88,31 @@ def order_fulfillment_hours(order_header: DataFrame, order_status_lookup: DataFr
                               F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
 
 
+def open_orders_by_day(order_header: DataFrame, open_codes: tuple[int, ...] = OPEN_CODES) -> DataFrame:
+    """The backlog at the end of each UTC day: day, open_orders, newly_open, no_longer_open.
+
+    An order is open at a day's end if its latest version by then has one of
+    ``open_codes``.  Every day from the first version to the last has a row.
+    Only changes of state are counted per day, and the backlog is their running
+    total, so no order is repeated for the days it stays open.  Rows without
+    ``updated_at`` are left out; repeated rows change nothing.
+    """
+    versions = order_header.where("updated_at IS NOT NULL").select(
+        "order_id", "updated_at", utc_date("updated_at").alias("day"),
+        F.coalesce(status_code("status").isin(*open_codes), F.lit(False)).alias("open"))
+    in_order = Window.partitionBy("order_id").orderBy("updated_at")
+    day_ends = versions.withColumn("next_day", F.lead("day").over(in_order)).where("next_day IS NULL OR next_day > day")
+    changes = day_ends.withColumn("was_open", F.lag("open", 1, False).over(in_order)).where("open != was_open")
+    per_day = changes.groupBy("day").agg(F.count_if("open").alias("newly_open"),
+                                         F.count_if("was_open").alias("no_longer_open"))
+    calendar = versions.agg(F.min("day").alias("first"), F.max("day").alias("last")) \
+        .select(F.explode(F.sequence("first", "last")).alias("day"))
+    # One row a day is left here, so a single window over all of them is small.
+    backlog = F.sum(F.col("newly_open") - F.col("no_longer_open")).over(Window.orderBy("day"))
+    return calendar.join(per_day, "day", "left").fillna(0).select(
+        "day", backlog.alias("open_orders"), "newly_open", "no_longer_open")
+
+
 # Reference SQL for DuckDB, used by the tests.
 
 _LABELED_VERSIONS_SQL = f"""
@@ -115,3 +144,17 @@ SELECT strftime({order_instant_sql('d')}, '%Y-%m') AS month, CAST(count(*) AS BI
 FROM p WHERE s IS NOT NULL AND e IS NOT NULL AND e >= s
 GROUP BY 1
 """
+
+OPEN_ORDERS_BY_DAY_SQL = f"""
+WITH v AS (SELECT DISTINCT order_id, updated_at, CAST(updated_at AS DATE) AS day,
+                  coalesce({status_code_sql('status')} IN (1, 4), false) AS is_open
+           FROM order_header),
+s AS (SELECT order_id, day, is_open, lead(day) OVER (PARTITION BY order_id ORDER BY updated_at) AS until FROM v),
+d AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM v),
+held AS (SELECT d.day, s.order_id FROM d JOIN s ON s.is_open AND d.day >= s.day AND d.day < coalesce(s.until, DATE '9999-01-01')),
+came AS (SELECT h.day, count(*) AS n FROM held h ANTI JOIN held p ON p.order_id = h.order_id AND p.day = h.day - 1 GROUP BY 1),
+went AS (SELECT h.day + 1 AS day, count(*) AS n FROM held h ANTI JOIN held p ON p.order_id = h.order_id AND p.day = h.day + 1 GROUP BY 1)
+SELECT d.day, (SELECT count(*) FROM held WHERE held.day = d.day) AS open_orders,
+       coalesce(came.n, 0) AS newly_open, coalesce(went.n, 0) AS no_longer_open
+FROM d LEFT JOIN came USING (day) LEFT JOIN went USING (day)
+"""

@@ -294,6 +294,10 @@ def order_fulfillment_hours(spark: SparkSession, source_dir: str) -> DataFrame:
                                              _t(spark, source_dir, "order_status_lookup"))
 
 
+def open_orders_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifecycle.open_orders_by_day(_t(spark, source_dir, "order_header"))
+
+
 # Prices and restated figures ------------------------------------------------
 
 def order_item_price_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
