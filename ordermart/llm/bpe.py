@@ -23,9 +23,10 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from ordermart.llm import text_arrays as ta
+
 LONG_WORD = 48
 REMEMBERED = 125_000
-TEXTS_AT_ONCE = 500
 
 _NO_PAIR = np.int64(1 << 62)
 _ID_BITS = 20
@@ -251,12 +252,6 @@ def _written(bpe: WordBpe, packed: bytes) -> tuple[int, str, str]:
     return len(ids), " ".join(map(str, ids)), bpe.decode(ids)
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, batch.num_rows, rows):
-            yield batch.slice(first, rows)
-
-
 def round_trips(docs: DataFrame, tokenizer_path: str, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key``, ``n_tokens``, ``ids`` and ``decoded`` of every whole text, digested.
 
@@ -266,10 +261,11 @@ def round_trips(docs: DataFrame, tokenizer_path: str, text: str = "text", key: s
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
 
+    @ta.frees_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = encoder(definition.value, _written)
         sha = lambda parts: hashlib.sha256(" ".join([p for p in parts if p]).encode()).hexdigest()
-        for batch in slices(batches, TEXTS_AT_ONCE):
+        for batch in ta.slices(batches):
             counts, ids, decoded = [], [], []
             for found in encoded([t or "" for t in batch.column(1).to_pylist()]):
                 counts.append(sum([f[0] for f in found]))

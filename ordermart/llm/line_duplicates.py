@@ -74,6 +74,7 @@ def _bucket(value: np.ndarray) -> np.ndarray:
 
 def _line_facts(docs: DataFrame) -> DataFrame:
     """(doc_id, line, digest) of every line with words, and (NULL, bucket, lines with such a word)."""
+    @ta.frees_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, total = ["doc_id", "line", "digest"], np.zeros(COUNTERS, np.int64)
         for batch in batches:
@@ -128,6 +129,7 @@ def _postings(docs: DataFrame, counts: np.ndarray, percent: int, least_words: in
     """
     shared = docs.sparkSession.sparkContext.broadcast((counts, wanted))
 
+    @ta.frees_memory
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, wanted = shared.value
         for batch in batches:
@@ -220,6 +222,7 @@ def _candidates(postings: DataFrame, percent: int, most: int) -> DataFrame:
     """Pairs of lines that may match: the closest earlier lines of each later line."""
     names = ["doc_id", "line", "earlier_id", "earlier_line", "excess", "more"]
 
+    @ta.frees_memory
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_words(batches):
             pairs = _meet(table, percent, most)
@@ -293,6 +296,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     facts = stored(_line_facts(docs))
     counts, least_words = _word_counts(facts), _least_loose(percent)
 
+    @ta.frees_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.column("lines").to_pylist()
@@ -367,9 +371,10 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     gone = written(repeated_lines(docs, percent).groupBy("doc_id").agg(
         F.collect_list(F.struct("line", "digest")).alias(name)))
 
+    @ta.frees_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = columns.index("text")
-        for batch in batches:
+        for batch in ta.slices(batches):
             texts = batch.column("text").to_pylist()
             for i, gone in enumerate(batch.column(name).to_pylist()):
                 if gone:

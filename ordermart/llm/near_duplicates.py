@@ -128,6 +128,7 @@ def links(sets: list[np.ndarray], percent: int, asked: np.ndarray | None = None)
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
+    @ta.frees_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in ta.blocks(batch.column("text")):
@@ -214,6 +215,7 @@ def _clusters(nodes: DataFrame, percent: int) -> DataFrame:
 
 def _compare(rows: DataFrame, percent: int) -> DataFrame:
     """Links within each (component, part, turn): one edge from a set to the smallest it reaches."""
+    @ta.frees_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, "component", "part", "turn"):
             if group.num_rows > 1:
@@ -309,6 +311,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
     members = _clusters(nodes, percent).join(nodes.select("node", "first_id"), "node")
 
+    @ta.frees_memory
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in ta.blocks(batch.column("text")):

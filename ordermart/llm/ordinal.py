@@ -153,6 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, grade: str, max_labelled: int = 10
     chosen = labels.where(F.col(grade) >= 0).groupBy("doc_id").agg(F.max(grade).cast("int").alias("grade")) \
         .where("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
 
+    @ta.frees_memory
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in ta.blocks(batch.column("text")):
@@ -182,6 +183,7 @@ def grade_documents(docs: DataFrame, model: Model, reach: int = 1, cutoff: float
     docs = docs.drop(*names)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @ta.frees_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in ta.blocks(batch.column("text")):

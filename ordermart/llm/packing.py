@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from ordermart.llm.bpe import TEXTS_AT_ONCE, WordBpe, encoder, read_definition, slices
+from ordermart.llm import text_arrays as ta
+from ordermart.llm.bpe import WordBpe, encoder, read_definition
 
 WINDOW_TOKENS = 1 << 21
 
@@ -79,6 +80,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_token: int = 2, cap
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
     names = [key, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
+    @ta.frees_memory
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = encoder(definition.value, _as_bytes)
         end = np.array([end_token], "<u4").tobytes()
@@ -99,7 +101,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_token: int = 2, cap
                 columns.append(pa.array(parts, pa.binary()))
             return pa.RecordBatch.from_arrays(columns, names + ["ids"] * with_ids)
 
-        for batch in slices(batches, TEXTS_AT_ONCE):
+        for batch in ta.slices(batches):
             held += [b"".join(ids) + end for ids in encoded([t or "" for t in batch.column(1).to_pylist()])]
             keys.append(batch.column(0))
             size += sum(map(len, held[-batch.num_rows:])) // 4

@@ -78,6 +78,7 @@ def _anchors(block: ta.Block, length: int) -> tuple[np.ndarray, ...]:
 
 def _read_anchors(docs: DataFrame, length: int) -> DataFrame:
     """(core, frame, key, place): ``place`` packs the anchor and its windows' distances."""
+    @ta.frees_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy()
@@ -199,6 +200,7 @@ def _sorted_runs(affected: DataFrame, length: int, parts: int) -> DataFrame:
     """Sorted, front-coded runs of suffixes, cut by the hash of their cores."""
     names = ["shared", "sizes", "rest", "before", "facts"]
 
+    @ta.frees_memory
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
 
@@ -238,6 +240,7 @@ def _sorted_runs(affected: DataFrame, length: int, parts: int) -> DataFrame:
 
 def _edge_windows(runs: DataFrame, length: int) -> DataFrame:
     """(key, first, last): repeated windows at the edges of passages, by start."""
+    @ta.frees_memory
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in grouped(batches, "part"):
             readers, before, facts = [], [], []
@@ -335,6 +338,7 @@ def repeated_passages(docs: DataFrame, words: int, length: int = 400) -> DataFra
     """
     found = written(repeated_spans(docs, 2 * words + 1))
 
+    @ta.frees_memory
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, spans = batch.column("key").to_numpy(), batch.column("spans").to_pylist()
@@ -422,6 +426,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, words: int | None = None)
     columns, own, left = docs.columns, unused(docs, "text_key"), unused(docs, "text_left")
     keyed = docs.withColumn(own, F.xxhash64("doc_id", "text"))
 
+    @ta.frees_memory
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rest = [without_spans(t.as_py(), s).decode("utf-8", "ignore")

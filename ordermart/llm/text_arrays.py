@@ -9,7 +9,8 @@ half a megabyte, which bounds memory whatever the batch holds; a text is never c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 19
+TEXTS_AT_ONCE = 500
+
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def frees_memory(task: Task) -> Task:
+    """``task``, which at its end returns unused Arrow memory to the system.
+
+    Spark keeps Python workers for later tasks, and Arrow keeps what it once
+    held, so memory of finished stages would add up beside that of running ones.
+    """
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from task(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
+    return run
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = TEXTS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of few rows, so that few texts are held as Python strings at once."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -24,7 +24,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.bpe import _byte_characters, read_definition, slices
+from ordermart.llm import text_arrays as ta
+from ordermart.llm.bpe import _byte_characters, read_definition
 from ordermart.operators.graph import written
 
 REMEMBERED = 250_000
@@ -134,7 +135,7 @@ def aligned_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str) -> D
         if key not in _loaded:
             _loaded[key] = Aligner(*shared.value)
         aligner = _loaded[key]
-        for batch in slices(batches, TEXTS_AT_ONCE):
+        for batch in ta.slices(batches, TEXTS_AT_ONCE):
             facts, links, times = [], [], []
             for *counts, pairs in aligner(batch.column(1).to_pylist()):
                 pair, n = np.unique(pairs[:, 0] << 32 | pairs[:, 1], return_counts=True)
