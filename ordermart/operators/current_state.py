@@ -8,13 +8,16 @@ copies, so the choice is unique.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions.parsing import latest_sql
 from ordermart.operators.common import latest_rows
 from ordermart.sources import files
-from ordermart.sources.tables import overwrite_table, read_table, swap_token
+from ordermart.sources.tables import overwrite_table, read_table, recover_table, swap_token
+
+# A current-state table keeps its rows in at most this many ranges of keys.
+MOST_RANGES = 32
 
 
 def latest_order_state(order_header: DataFrame) -> DataFrame:
@@ -46,12 +49,6 @@ def merge_latest(target: DataFrame, batch: DataFrame, key: str,
     return latest_rows(target.unionByName(batch.select(*target.columns)), key, order_col)
 
 
-def replace_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Rows of ``target`` whose key is not in ``batch``, plus all batch rows."""
-    keys = batch.select(key).distinct()
-    return target.join(keys, key, "left_anti").unionByName(batch.select(*target.columns))
-
-
 def merge_into_stored(batch: DataFrame, path: str, key: str, fmt: str = "parquet",
                       buckets: int = 64, mode: str = "latest",
                       bucket_width: int | None = None) -> int:
@@ -62,43 +59,61 @@ def merge_into_stored(batch: DataFrame, path: str, key: str, fmt: str = "parquet
     rows of every key in the batch by the batch's rows.
 
     The table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)``, or,
-    with ``bucket_width``, by ranges of the key (``key div bucket_width``),
+    with ``bucket_width``, by ranges of the key (``key div _width``),
     which suits ids that grow over time: most changes then touch only the
-    newest buckets.  A batch rewrites only the buckets its keys fall in;
+    newest buckets.  Ranges start ``bucket_width`` wide.  When the table would
+    fill more than ``MOST_RANGES`` of them, it is rewritten with wider ones, so
+    a merge handles a bounded number of folders however large the table gets.
+    A batch rewrites only the buckets its keys fall in;
     Parquet partition pruning reads just those.  Each touched bucket is written to a staging folder and
     swapped in after the write succeeded, so a stop leaves every bucket whole,
     and replaying the batch gives the same table.  Returns the rows written.
     """
     spark = batch.sparkSession
+    if fmt == "parquet":
+        recover_table(spark, path)
     _recover_buckets(spark, path)
+    exists = files.exists(spark, path)
+    before, held = _stored_buckets(spark, path) if exists else (None, [])
     if bucket_width:
-        bucket = F.floor(F.col(key) / F.lit(bucket_width)).cast("long")
+        width, touched = _ranges(batch, key, before or bucket_width, held)
+        bucket = _range(key, width)
     else:
         bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("long")
-    keyed = batch.withColumn("_bucket", bucket)
-    if not files.exists(spark, path):
-        first = latest_rows(keyed, key) if mode == "latest" else keyed
-        return overwrite_table(first, path, fmt, partition_by=["_bucket"])
-    # One number per touched bucket reaches the driver.
-    touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
+        width, touched = 0, _distinct(batch, bucket)
+
+    def placed(df: DataFrame) -> DataFrame:
+        return df.withColumn("_width", F.lit(width).cast("long")).withColumn("_bucket", bucket)
+
+    def merged_with(target: DataFrame | None) -> DataFrame:
+        """One shuffle brings each bucket together, both for the merge and for its files."""
+        rows = placed(batch).withColumn("_new", F.lit(True))
+        if target is not None:
+            rows = target.withColumn("_new", F.lit(False)).unionByName(rows.select(*target.columns, "_new"))
+        rows = rows.repartition("_bucket")
+        if mode == "latest":
+            return latest_rows(rows, ["_bucket", key]).drop("_new")
+        replaced = F.max("_new").over(Window.partitionBy("_bucket", key))
+        return rows.withColumn("_replaced", replaced).where("_new = _replaced").drop("_new", "_replaced")
+
+    if not exists or width != before:
+        target = placed(read_current_state(spark, path, fmt)) if exists else None
+        return overwrite_table(merged_with(target), path, fmt, overwrite_schema=exists,
+                               partition_by=["_width", "_bucket"])
     if not touched:
         return 0
-    target = read_table(spark, path, fmt).where(F.col("_bucket").isin(touched))
-    if mode == "latest":
-        merged = latest_rows(target.unionByName(keyed.select(*target.columns)), key)
-    else:
-        merged = replace_keys(target, keyed, key)
+    merged = merged_with(read_table(spark, path, fmt).where(F.col("_bucket").isin(touched)))
     parent, name = path.rstrip("/").rsplit("/", 1)
     token = swap_token()
     staging = files.join_path(parent, f".{name}.staging-{token}")
-    merged.repartition("_bucket").write.format(fmt).partitionBy("_bucket").mode("errorifexists").save(staging)
+    merged.write.format(fmt).partitionBy("_width", "_bucket").mode("errorifexists").save(staging)
     for b in touched:
-        part = f"_bucket={b}"
+        part = _bucket_folder(width, b)
         new = files.join_path(staging, part)
         if not files.exists(spark, new):
             continue
         dest = files.join_path(path, part)
-        old = files.join_path(parent, f".{name}.previous-{token}-{b}")
+        old = files.join_path(parent, f".{name}.previous-{token}.{width}.{b}")
         if files.exists(spark, dest):
             files.rename(spark, dest, old)
         files.rename(spark, new, dest)
@@ -108,22 +123,62 @@ def merge_into_stored(batch: DataFrame, path: str, key: str, fmt: str = "parquet
         F.col("_bucket").isin(touched)).count()
 
 
+def _bucket_folder(width: int, bucket: int) -> str:
+    return f"_width={width}/_bucket={bucket}"
+
+
+def _range(key: str, width: int) -> Column:
+    """The number of the range a key falls in; rows without a key are in range 0."""
+    return F.coalesce(F.floor(F.col(key) / F.lit(width)), F.lit(0)).cast("long")
+
+
+def _distinct(batch: DataFrame, bucket: Column) -> list[int]:
+    """The buckets of a batch: one number for each reaches the driver."""
+    return sorted(r[0] for r in batch.select(bucket).distinct().collect())
+
+
+def _ranges(batch: DataFrame, key: str, width: int, held: list[int]) -> tuple[int, list[int]]:
+    """A width with which batch and table fill few ranges, and the ranges of the batch."""
+    while True:
+        number = batch.select(_range(key, width)).distinct().count()
+        touched = _distinct(batch, _range(key, width)) if number <= MOST_RANGES else []
+        number = max(number, len({*held, *touched}))
+        if number <= MOST_RANGES:
+            return width, touched
+        factor = 1 << (-(-number // MOST_RANGES) - 1).bit_length()
+        width, held = width * factor, [b // factor for b in held]
+
+
+def _stored_buckets(spark, path: str) -> tuple[int | None, list[int]]:
+    """The width of a stored table's ranges (0 for hashed buckets) and its bucket numbers."""
+    def numbers(folder: str, column: str) -> list[int]:
+        return [int(n.split("=", 1)[1]) for n, is_dir in files.list_children(spark, folder)
+                if is_dir and n.startswith(f"{column}=")]
+
+    for width in numbers(path, "_width"):
+        return width, numbers(files.join_path(path, f"_width={width}"), "_bucket")
+    return None, []
+
+
 def _recover_buckets(spark, path: str) -> None:
     """Move back any bucket that a stopped merge had moved aside but not replaced."""
     parent, name = path.rstrip("/").rsplit("/", 1)
     prefix = f".{name}.previous-"
     # Newest first: older copies of a bucket come from earlier stops.
     for entry, is_dir in sorted(files.list_children(spark, parent), reverse=True):
-        if is_dir and entry.startswith(prefix):
-            bucket = entry.rsplit("-", 1)[-1]
-            dest = files.join_path(path, f"_bucket={bucket}")
+        if is_dir and entry.startswith(prefix) and entry.removeprefix(prefix).count(".") == 2:
+            _, width, bucket = entry.removeprefix(prefix).split(".")
+            # Buckets from before the ranges were widened are in the table already.
+            if not files.exists(spark, files.join_path(path, f"_width={width}")):
+                continue
+            dest = files.join_path(path, _bucket_folder(int(width), int(bucket)))
             if not files.exists(spark, dest):
                 files.rename(spark, files.join_path(parent, entry), dest)
 
 
 def read_current_state(spark, path: str, fmt: str = "parquet") -> DataFrame:
     """A stored current-state table without its bucket column."""
-    return read_table(spark, path, fmt).drop("_bucket")
+    return read_table(spark, path, fmt).drop("_width", "_bucket")
 
 
 def customer_scd2_history(customer_account: DataFrame) -> DataFrame:
