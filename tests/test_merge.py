@@ -7,6 +7,7 @@ import os
 import pytest
 
 from ordermart.operators.current_state import MOST_RANGES, merge_into_stored, read_current_state
+from ordermart.streaming import jobs
 
 
 def _versions(spark, ids, day: int):
@@ -45,3 +46,14 @@ def test_merge_after_a_stop_within_a_bucket(spark, tmp_path):
     os.rename(f"{path}/_width=10/_bucket=2", str(tmp_path / ".state.previous-00000000000000000001-a.10.2"))
     merge_into_stored(_versions(spark, [3], 2), path, "id", bucket_width=10)
     assert read_current_state(spark, path).count() == 50
+
+
+def test_streamed_orders_stay_in_few_folders(spark, tmp_path):
+    rows = spark.range(3000).selectExpr(
+        "id AS order_id", "id AS customer_id", "'1' AS status", "'2024-01-01' AS order_date", "'5' AS order_amount",
+        "'EUR' AS currency", "timestamp_seconds(id) AS updated_at")
+    rows.write.parquet(str(tmp_path / "in"))
+    jobs.start_latest_order_state(spark, str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "progress"),
+                                  bucket_width=10).awaitTermination()
+    assert _buckets(str(tmp_path / "state")) <= MOST_RANGES
+    assert read_current_state(spark, str(tmp_path / "state")).count() == 3000
