@@ -27,7 +27,7 @@ from ordermart.functions.parsing import (
     utc_day_text,
     utc_hour_start,
 )
-from ordermart.operators.common import current_sales, not_canceled_code
+from ordermart.operators.common import not_canceled_code, sales_of_current
 from ordermart.operators.current_state import merge_into_stored, read_current_state
 from ordermart.sources import files
 from ordermart.sources.tables import overwrite_table, read_table
@@ -218,10 +218,10 @@ def start_latest_order_state(spark: SparkSession, incoming: str, state_path: str
                   trigger)
 
 
-def product_units_by_day(items: DataFrame, order_header: DataFrame) -> DataFrame:
-    """Units and item count per product and UTC order day from current items of
-    current, not canceled orders."""
-    sales = current_sales(items, order_header)
+def product_units_by_day(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Units and item count per product and UTC order day of the current state of
+    items and orders, canceled orders left out."""
+    sales = sales_of_current(items, orders)
     return sales.groupBy("product_id", utc_date("order_ts").alias("order_day")).agg(
         F.sum("units").alias("units"), F.count(F.lit(1)).alias("items"))
 

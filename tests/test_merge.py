@@ -57,3 +57,17 @@ def test_streamed_orders_stay_in_few_folders(spark, tmp_path):
                                   bucket_width=10).awaitTermination()
     assert _buckets(str(tmp_path / "state")) <= MOST_RANGES
     assert read_current_state(spark, str(tmp_path / "state")).count() == 3000
+
+
+def test_daily_units_keep_items_and_orders_in_few_folders(spark, tmp_path):
+    orders = spark.range(3000).selectExpr(
+        "id AS order_id", "id AS customer_id", "'1' AS status", "'2024-01-01' AS order_date", "'5' AS order_amount",
+        "'EUR' AS currency", "timestamp_seconds(id) AS updated_at")
+    orders.write.parquet(str(tmp_path / "orders"))
+    orders.selectExpr("order_id AS order_item_id", "order_id", "order_id % 2 AS product_id", "'2' AS quantity", "status",
+                      "updated_at").write.parquet(str(tmp_path / "items"))
+    path = {n: str(tmp_path / n) for n in ("items", "orders", "item_state", "order_state", "daily", "progress")}
+    jobs.start_product_units_by_day(spark, *path.values(), bucket_width=10).awaitTermination()
+    assert max(_buckets(path["item_state"]), _buckets(path["order_state"])) <= MOST_RANGES
+    assert sorted((r["product_id"], r["units"], r["items"]) for r in spark.read.parquet(path["daily"]).collect()) \
+        == [(0, 3000.0, 1500), (1, 3000.0, 1500)]
