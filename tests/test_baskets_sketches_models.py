@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from ordermart.functions.parsing import kept_code_sql, latest_sql, order_instant_sql, parse_number_sql
-from ordermart.operators import models, sales
+from ordermart.operators import baskets, models, sales
 from ordermart.plans import analytics
 from ordermart.sources.tables import read_source_table
 from tests.conftest import duck
@@ -249,3 +249,10 @@ def test_basket_reference_sql(spark, sf01):
                      con.execute(baskets.frequent_product_sets_sql(20)).fetchall())
     assert_same_rows(analytics.product_association_rules(spark, sf01, 5, 0.05),
                      con.execute(baskets.product_association_rules_sql(5, 0.05)).fetchall())
+
+
+def test_copurchase_rank_of_one_very_large_basket(spark):
+    n = 10_000  # 50 million pairs
+    items = spark.range(n).selectExpr("1L AS order_id", "id AS product_id")
+    ranks = baskets.product_copurchase_rank(spark.createDataFrame([(1,)], "order_id bigint"), items).collect()
+    assert len(ranks) == n and all(math.isclose(r["rank"], 1 / n, rel_tol=1e-6) for r in ranks)
