@@ -243,6 +243,15 @@ def test_rules_and_forest(spark, docs):
     assert quality_rules.flag_anomalies(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_anomaly_cutoff_comes_from_all_labelled_documents(spark):
+    docs = spark.createDataFrame([(i, _text(60 + i % 90)) for i in range(400)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    found = quality_rules.flag_anomalies(docs, labels, good_loss=0.1, trees=3, tree_rows=8).collect()
+    scores = np.array([r.score for r in found if not r.base_failed])
+    assert len(scores) == 400
+    assert [r.kept for r in found] == [bool(r.score <= np.quantile(scores, 0.9) + 1e-12) for r in found]
+
+
 def test_near_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "PART_ROWS", 40)
     rng = np.random.default_rng(3)
