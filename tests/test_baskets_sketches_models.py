@@ -256,3 +256,20 @@ def test_copurchase_rank_of_one_very_large_basket(spark):
     items = spark.range(n).selectExpr("1L AS order_id", "id AS product_id")
     ranks = baskets.product_copurchase_rank(spark.createDataFrame([(1,)], "order_id bigint"), items).collect()
     assert len(ranks) == n and all(math.isclose(r["rank"], 1 / n, rel_tol=1e-6) for r in ranks)
+
+
+def test_frequent_sets_of_random_baskets(spark):
+    rng = np.random.default_rng(7)
+    ids = [-5, 0, 1, 2**62, *range(10, 22)]
+    orders = {o: {ids[int(i)] for i in rng.zipf(1.3, 12) if i < len(ids)} for o in range(120)}
+    rows = spark.createDataFrame([(o, p) for o, b in orders.items() for p in b], "order_id bigint, product_id bigint")
+    for least in (1, 3, 25):
+        got = Counter({tuple(x for x in r[:3] if x is not None): r[3]
+                       for r in baskets.frequent_sets(rows, least, triples=True).collect()})
+        want = _itemset_counts(orders, 2) + _itemset_counts(orders, 3)
+        assert got == {k: v for k, v in want.items() if v >= least}
+
+
+def test_baskets_are_not_joined_with_themselves(spark, sf001):
+    plan = analytics.frequent_product_sets(spark, sf001, 20)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "order_id" in line]
