@@ -270,6 +270,7 @@ def test_frequent_sets_of_random_baskets(spark):
         assert got == {k: v for k, v in want.items() if v >= least}
 
 
-def test_baskets_are_not_joined_with_themselves(spark, sf001):
-    plan = analytics.frequent_product_sets(spark, sf001, 20)._jdf.queryExecution().optimizedPlan().toString()
+@pytest.mark.parametrize("job", [analytics.frequent_product_sets, analytics.product_association_rules])
+def test_baskets_are_not_joined_with_themselves(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Join" in line and "order_id" in line]
