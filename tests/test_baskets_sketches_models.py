@@ -274,3 +274,9 @@ def test_frequent_sets_of_random_baskets(spark):
 def test_baskets_are_not_joined_with_themselves(spark, sf001, job):
     plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Join" in line and "order_id" in line]
+
+
+def test_recommendations_meet_once_by_customer(spark, sf001):
+    plan = analytics.product_recommendations(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(customer_id" in line]
+    assert "LeftAnti" not in plan and not [line for line in shuffles if "product_id" in line.split("), ")[0]]
