@@ -280,3 +280,8 @@ def test_recommendations_meet_once_by_customer(spark, sf001):
     plan = analytics.product_recommendations(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(customer_id" in line]
     assert "LeftAnti" not in plan and not [line for line in shuffles if "product_id" in line.split("), ")[0]]
+
+
+def test_cancellation_features_are_built_once(spark, sf001):
+    plan = analytics.order_cancellation_model(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "parquet" not in plan.lower()
