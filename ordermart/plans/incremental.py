@@ -25,7 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators import silver
+from ordermart.operators.common import left_join_dimension
 from ordermart.operators.current_state import merge_into_stored, read_current_state
+from ordermart.operators.graph import written
 from ordermart.sources import files
 
 PROGRESS = "_progress"
@@ -64,6 +66,15 @@ def _changed(df: DataFrame, after: dt.datetime | None, before: dt.datetime) -> D
     return df.where(cond)
 
 
+def affected_items(items: DataFrame, orders: DataFrame, products: DataFrame, after: dt.datetime) -> DataFrame:
+    """Current items that changed since ``after``, or whose current order or product did."""
+    recent = F.col("updated_at") >= F.lit(after)
+    found = items.join(orders.where(recent).select("order_id", F.lit(True).alias("_order")), "order_id", "left")
+    found = left_join_dimension(found, products.where(recent).select(F.col("product_id").alias("_product")),
+                                "product_id", "_product", salt_from="order_item_id")
+    return found.where(recent | F.col("_order").isNotNull() | F.col("_product").isNotNull()).select(*items.columns)
+
+
 def refresh_current_silver(
     spark: SparkSession,
     order_item: DataFrame,
@@ -101,15 +112,11 @@ def refresh_current_silver(
     items = read_current_state(spark, path["items"])
     orders = read_current_state(spark, path["orders"])
     products = read_current_state(spark, path["products"])
-    affected = (items_new.select("order_item_id")
-                .union(items.join(orders_new.select("order_id").distinct(), "order_id",
-                                  "left_semi").select("order_item_id"))
-                .union(items.join(products_new.select("product_id").distinct(), "product_id",
-                                  "left_semi").select("order_item_id"))
-                .distinct())
-    rows = silver.order_item_silver(
-        items.join(affected, "order_item_id", "left_semi"), orders, products,
-        order_status_lookup, order_item_status_lookup, sort=False)
+    if after is not None:
+        items = affected_items(items, orders, products, after)
+    # Stored, as the merge reads the rows more than once.
+    rows = written(silver.order_item_silver(
+        items, orders, products, order_status_lookup, order_item_status_lookup, sort=False))
     merge_into_stored(rows, path["silver"], "order_item_id", mode="replace",
                       bucket_width=ITEM_ID_BUCKET_WIDTH)
     if upto is not None:
