@@ -18,6 +18,9 @@ from ordermart.sources.tables import overwrite_table, read_table, recover_table,
 
 # A current-state table keeps its rows in at most this many ranges of keys.
 MOST_RANGES = 32
+MOST_LISTED = 10_000
+# Each bucket is merged by up to this many tasks.
+TASKS_PER_BUCKET = 4
 
 
 def latest_order_state(order_header: DataFrame) -> DataFrame:
@@ -86,15 +89,16 @@ def merge_into_stored(batch: DataFrame, path: str, key: str, fmt: str = "parquet
         return df.withColumn("_width", F.lit(width).cast("long")).withColumn("_bucket", bucket)
 
     def merged_with(target: DataFrame | None) -> DataFrame:
-        """One shuffle brings each bucket together, both for the merge and for its files."""
+        """One shuffle deals each bucket to a few tasks, both for the merge and for its files."""
         rows = placed(batch).withColumn("_new", F.lit(True))
         if target is not None:
             rows = target.withColumn("_new", F.lit(False)).unionByName(rows.select(*target.columns, "_new"))
-        rows = rows.repartition("_bucket")
+        rows = rows.withColumn("_task", F.pmod(F.xxhash64(F.col(key)), F.lit(TASKS_PER_BUCKET))) \
+            .repartition("_bucket", "_task")
         if mode == "latest":
-            return latest_rows(rows, ["_bucket", key]).drop("_new")
-        replaced = F.max("_new").over(Window.partitionBy("_bucket", key))
-        return rows.withColumn("_replaced", replaced).where("_new = _replaced").drop("_new", "_replaced")
+            return latest_rows(rows, ["_bucket", "_task", key]).drop("_new", "_task")
+        replaced = F.max("_new").over(Window.partitionBy("_bucket", "_task", key))
+        return rows.withColumn("_replaced", replaced).where("_new = _replaced").drop("_new", "_task", "_replaced")
 
     if not exists or width != before:
         target = placed(read_current_state(spark, path, fmt)) if exists else None
@@ -138,15 +142,22 @@ def _distinct(batch: DataFrame, bucket: Column) -> list[int]:
 
 
 def _ranges(batch: DataFrame, key: str, width: int, held: list[int]) -> tuple[int, list[int]]:
-    """A width with which batch and table fill few ranges, and the ranges of the batch."""
-    while True:
-        number = batch.select(_range(key, width)).distinct().count()
-        touched = _distinct(batch, _range(key, width)) if number <= MOST_RANGES else []
-        number = max(number, len({*held, *touched}))
-        if number <= MOST_RANGES:
-            return width, touched
-        factor = 1 << (-(-number // MOST_RANGES) - 1).bit_length()
-        width, held = width * factor, [b // factor for b in held]
+    """A width with which batch and table fill few ranges, and the ranges of the batch.
+
+    Once there are at most ``MOST_LISTED`` ranges, they are widened without
+    reading the batch again.
+    """
+    def factor(number: int) -> int:
+        return 1 << (-(-number // MOST_RANGES) - 1).bit_length()
+
+    while (number := batch.select(_range(key, width)).distinct().count()) > MOST_LISTED:
+        held = [b // factor(number) for b in held]
+        width *= factor(number)
+    touched = _distinct(batch, _range(key, width))
+    while (number := max(len(touched), len({*held, *touched}))) > MOST_RANGES:
+        by = factor(number)
+        width, held, touched = width * by, [b // by for b in held], sorted({b // by for b in touched})
+    return width, touched
 
 
 def _stored_buckets(spark, path: str) -> tuple[int | None, list[int]]:
