@@ -177,6 +177,31 @@ def test_repeated_lines_match_brute_force(spark):
     assert rest == {i: "\n".join([x for k, x in enumerate(t.split("\n")) if (i, k) not in expected]) for i, t in texts}
 
 
+def test_a_line_keeps_a_bounded_number_of_candidates():
+    # One later line and 300 earlier ones, all of which differ from it by more than most.
+    pairs = np.array([[9, 0, k // 10, k % 10, 1 + k % 7, 0] for k in range(300)])
+    kept = line_duplicates._closest(pairs, 64)
+    assert len(kept) == 64 and kept[:, 5].all() and kept[:, 4].max() <= 2
+
+
+def test_lines_whose_closest_candidate_fails_still_match(spark, monkeypatch):
+    words = [f"w{k}" for k in range(40)]
+    texts = []
+    for i in range(60):
+        lines = []
+        for size in (9, 12, 30):
+            line = words[:size]
+            for k in range(1 + i % 3):
+                line[RNG.randrange(size)] = RNG.choice(words)
+            lines.append(" ".join(line))
+        texts.append((i, "\n".join(lines)))
+    lines = [(i, k, set(_words(line))) for i, t in texts for k, line in enumerate(t.split("\n"))]
+    expected = {b[:2] for a, b in combinations(lines, 2) if 100 * len(a[2] & b[2]) >= 80 * len(a[2] | b[2])}
+    monkeypatch.setattr(line_duplicates, "CLOSEST", 1)
+    source = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {(r.doc_id, r.line) for r in line_duplicates.repeated_lines(source).collect()} == expected
+
+
 def test_repeated_lines_of_odd_rows(docs):
     assert line_duplicates.remove_repeated_lines(docs).count() == docs.count()
     assert line_duplicates.remove_repeated_lines(docs.limit(0)).count() == 0
